@@ -11,14 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators import folds as fold_ops
 from candlewick.operators import indicators as ind
 from candlewick.operators import ingest as ing
 from candlewick.operators import labels as lab
 from candlewick.operators import reports
-from candlewick.operators.series import number_rows
 from candlewick.plans import history
+from candlewick.plans import training as train_plan
 from candlewick.session import scratch_root
 from candlewick.sources import archives as arc
 from candlewick.sources.tables import read_table
@@ -240,3 +241,68 @@ def live_candle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return live.read_snapshot(spark, f"{root}/snapshot")
+
+
+# --- classifiers ---------------------------------------------------------------------
+
+
+def _walk_forward(spark: SparkSession, folder: str, folds: list[int] | None = None):
+    training = fold_ops.training_rows(_label_job(spark, folder))
+    if folds is not None:
+        training = training.filter(F.col("fold").isin(folds))
+    root = scratch_root(spark, "training")
+    return train_plan.run_walk_forward(spark, training, root)
+
+
+def walk_forward_validation(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _walk_forward(spark, folder)
+    training = spark.read.schema(train_plan.TRAINING_SCHEMA).parquet(tables.rows)
+    return train_plan.fold_accuracy(train_plan.read_predictions(spark, tables), training)
+
+
+def predict_class(spark: SparkSession, folder: str) -> DataFrame:
+    return train_plan.read_predictions(spark, _walk_forward(spark, folder))
+
+
+def _final_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit every symbol's last fold, save its model, reload it and re-score the
+    fold's test rows: one row per symbol with the model folder and how many
+    reloaded predictions equal the saved ones."""
+    last = fold_ops.FOLDS - 1
+    tables = _walk_forward(spark, folder, folds=[last])
+    rows = spark.read.schema(train_plan.TRAINING_SCHEMA).parquet(tables.rows)
+    saved = train_plan.read_predictions(spark, tables)
+    symbols = [r["symbol"] for r in saved.select("symbol").distinct().collect()]
+    checks = []
+    for symbol in symbols:
+        model = train_plan.load_final_model(tables, symbol)
+        test = rows.filter((F.col("symbol") == symbol) & (F.col("role") == "test"))
+        again = train_plan.predict_class(model, test).select(
+            "symbol", "fold", "timestamp", F.col("prediction").alias("_again")
+        )
+        checks.append(again.withColumn("model_path", F.lit(tables.model(symbol))))
+    if not checks:
+        return spark.createDataFrame(
+            [], "symbol string, fold int, model_path string, n_test bigint, n_same bigint, n_train bigint"
+        )
+    again = checks[0]
+    for more in checks[1:]:
+        again = again.unionByName(more)
+    joined = saved.join(again, ["symbol", "fold", "timestamp"])
+    report = joined.groupBy("symbol", "fold", "model_path").agg(
+        F.count(F.lit(1)).cast("long").alias("n_test"),
+        F.sum((F.col("prediction") == F.col("_again")).cast("long")).alias("n_same"),
+    )
+    n_train = rows.filter(F.col("role") == "train").groupBy("symbol", "fold").agg(
+        F.count(F.lit(1)).cast("long").alias("n_train")
+    )
+    return report.join(n_train, ["symbol", "fold"])
+
+
+def save_final_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _final_models(spark, folder)
+
+
+def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit each symbol's last-fold training rows; report the saved model."""
+    return _final_models(spark, folder).select("symbol", "fold", "n_train", "model_path")

@@ -48,11 +48,8 @@ def _text_number(v: Column, path: str) -> Column:
 
 
 def _long_field(v: Column, path: str) -> Column:
-    return F.when(
-        _type_of(v, path).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL(38,0)")
-        | _type_of(v, path).startswith("DECIMAL"),
-        F.try_variant_get(v, path, "bigint"),
-    )
+    """A JSON integer field as BIGINT; null when absent or of another type."""
+    return F.when(_type_of(v, path) == "BIGINT", F.try_variant_get(v, path, "bigint"))
 
 
 def distinct_frames(messages: DataFrame) -> DataFrame:
