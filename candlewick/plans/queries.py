@@ -29,6 +29,11 @@ from candlewick.streaming import live
 RANGE_START = dt.datetime(2024, 7, 1)
 RANGE_END = dt.datetime(2024, 10, 1)
 
+# Replaying the landed messages: seq-range files per input partition, and
+# files per micro-batch.
+LANDED_FILES_PER_PARTITION = 4
+LANDED_FILES_PER_BATCH = 1
+
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "history_symbols")
@@ -232,10 +237,12 @@ def watchlist_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_candle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the snapshot stream over the landed messages until they are consumed."""
+    """Replay the landed messages in seq order as a file stream, one seq range
+    per micro-batch, and return the snapshot after the last batch."""
     root = scratch_root(spark, "live")
-    schema = _messages(spark, folder).schema
-    stream = spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/kline_messages.parquet")
+    messages = _messages(spark, folder)
+    live.land_in_seq_order(messages, f"{root}/landed", messages.rdd.getNumPartitions() * LANDED_FILES_PER_PARTITION)
+    stream = live.message_stream(spark, f"{root}/landed", messages.schema, LANDED_FILES_PER_BATCH)
     query = live.start_live_snapshot(
         spark, stream, _watchlist(spark, folder), f"{root}/snapshot", f"{root}/checkpoint"
     )

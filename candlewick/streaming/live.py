@@ -102,14 +102,16 @@ def parse_kline_json(messages: DataFrame) -> DataFrame:
     )
 
 
-def closed_candles(messages: DataFrame) -> DataFrame:
+def closed_candles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Closed-candle frames of every symbol with the six live fields as doubles.
 
     A frame counts when it is a JSON object with a string ``s``, an object
     ``k`` whose ``x`` is true, and all six fields text parsing as numbers.
+    ``dedupe=False`` keeps copies of a seq, for consumers such as
+    :func:`latest_candle` that give the same result with or without them.
     """
     v = _json()
-    frames = distinct_frames(messages).withColumn("_v", v)
+    frames = (distinct_frames(messages) if dedupe else messages).withColumn("_v", v)
     v = F.col("_v")
     fields = {name: _text_number(v, f"$.k.{key}") for name, key in LIVE_KEYS.items()}
     closed = frames.select(
@@ -157,7 +159,7 @@ def watchlist_snapshot(watchlist: DataFrame, latest: DataFrame) -> DataFrame:
 
 def _counting_frames(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Closed candles of watched symbols (case ignored); ``s`` kept as sent."""
-    candles = closed_candles(messages).withColumn("_u", F.upper("symbol"))
+    candles = closed_candles(messages, dedupe=False).withColumn("_u", F.upper("symbol"))
     watched = watched_symbols(watchlist).withColumnRenamed("symbol", "_u")
     return join_small(candles, watched, "_u", "left_semi").drop("_u")
 
@@ -179,7 +181,9 @@ def start_live_snapshot(
     uninterrupted run; the maximum by seq does not depend on the order or
     grouping of micro-batches. After each batch the full snapshot (watchlist
     outer-joined with the state) overwrites the Parquet table at
-    ``sink_path``; a replayed batch writes the same snapshot again.
+    ``sink_path``; a replayed batch writes the same snapshot again. Copies of
+    a seq are not dropped first: they carry the same candle, so the maximum
+    by seq is the same, and no deduplication state is kept.
     """
     latest = latest_candle(_counting_frames(messages, watchlist))
     static_watch = watchlist
@@ -199,3 +203,21 @@ def start_live_snapshot(
 
 def read_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.parquet(sink_path).select("symbol", *LIVE_FIELDS)
+
+
+def land_in_seq_order(messages: DataFrame, path: str, files: int) -> None:
+    """Write a landed message table as ``files`` Parquet files, each holding a
+    contiguous seq range sorted by seq, so a file stream over ``path`` with a
+    per-trigger file limit replays the messages in arrival order, batch by
+    batch. The range partitioning samples seq; it does not collect it."""
+    (
+        messages.repartitionByRange(max(1, files), "seq")
+        .sortWithinPartitions("seq")
+        .write.mode("errorifexists")
+        .parquet(path)
+    )
+
+
+def message_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A streaming DataFrame over a folder of landed message files."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
