@@ -14,8 +14,10 @@ def duck(folder: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def assert_same(got: pd.DataFrame, expected: pd.DataFrame, key: list[str], rtol: float = 1e-9) -> None:
-    """Same rows, compared by key, floats within ``rtol`` and nulls equal to nulls."""
+def assert_same(
+    got: pd.DataFrame, expected: pd.DataFrame, key: list[str], rtol: float = 1e-9, atol: float = 0.0
+) -> None:
+    """Same rows, compared by key, floats within ``rtol`` (plus ``atol``) and nulls equal to nulls."""
     cols = list(expected.columns)
     assert sorted(got.columns) == sorted(cols), (list(got.columns), cols)
     got = got[cols].copy()
@@ -32,7 +34,7 @@ def assert_same(got: pd.DataFrame, expected: pd.DataFrame, key: list[str], rtol:
         if pd.api.types.is_float_dtype(b) or pd.api.types.is_float_dtype(a):
             a = pd.to_numeric(a, errors="coerce").astype(float)
             b = pd.to_numeric(b, errors="coerce").astype(float)
-            same = (a.isna() & b.isna()) | np.isclose(a, b, rtol=rtol, atol=0)
+            same = (a.isna() & b.isna()) | np.isclose(a, b, rtol=rtol, atol=atol)
         else:
             same = (a.isna() & b.isna()) | (a.astype(str) == b.astype(str))
         assert same.all(), f"{c}: {int((~same).sum())} differ, first at {got.loc[(~same).idxmax(), key].tolist()}"
