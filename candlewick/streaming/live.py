@@ -206,16 +206,26 @@ def read_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
 
 
 def land_in_seq_order(messages: DataFrame, path: str, files: int) -> None:
-    """Write a landed message table as ``files`` Parquet files, each holding a
-    contiguous seq range sorted by seq, so a file stream over ``path`` with a
-    per-trigger file limit replays the messages in arrival order, batch by
-    batch. The range partitioning samples seq; it does not collect it."""
-    (
-        messages.repartitionByRange(max(1, files), "seq")
-        .sortWithinPartitions("seq")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    """Write a landed message table as ``files`` Parquet files of contiguous
+    seq ranges, one after another, so a file stream over ``path`` (which
+    takes files oldest first) replays the messages in arrival order, one
+    range per micro-batch.
+
+    Range edges come from a distributed quantile of seq; each range is
+    written by its own job, which reads only that range when the table is
+    stored in seq order, as landed messages are. A stream reading a landing
+    folder that already receives files in order needs none of this.
+    """
+    files = max(1, int(files))
+    cuts = sorted(set(messages.approxQuantile("seq", [i / files for i in range(1, files)], 0.001)))
+    edges = [None, *cuts, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = messages
+        if lo is not None:
+            part = part.filter(F.col("seq") >= F.lit(int(lo)))
+        if hi is not None:
+            part = part.filter(F.col("seq") < F.lit(int(hi)))
+        part.repartition(1).sortWithinPartitions("seq").write.mode("append").parquet(path)
 
 
 def message_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
