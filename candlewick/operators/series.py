@@ -74,6 +74,28 @@ def cluster(df: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     return df.withColumn("_bucket", layout.bucket()).repartition(n, layout.key, "_bucket")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared checkpoint folder and
+    continue from the saved rows.
+
+    Used where one numbered table feeds several branches (windows, bucket
+    totals, halo copies): each branch then reads the saved rows, which keep
+    their ``(key, bucket)`` hash partitioning, instead of re-running the scan
+    and shuffle. The rows are persisted while the checkpoint is written so
+    the plan runs once, and a lost executor costs a re-read, not a re-run.
+    """
+    from pyspark import StorageLevel
+
+    from candlewick.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def strip_internal(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
@@ -133,8 +155,9 @@ def number_rows(
     :func:`drop_halo`.
     """
     key = layout.key
-    df = cluster(df, layout)
-    stats = _bucket_table(df, layout, before, after)
+    tagged = df if "_bucket" in df.columns else df.withColumn("_bucket", layout.bucket())
+    stats = _bucket_table(tagged, layout, before, after)
+    df = cluster(tagged, layout)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(layout.order)
     rows = df.withColumn("_rn", F.row_number().over(in_bucket))
     rows = rows.join(stats, [key, "_bucket"])
@@ -142,6 +165,7 @@ def number_rows(
     neighbour_cols = [c for c in ("_next", "_prev") if c in stats.columns]
     if not neighbour_cols:
         return rows.withColumn("_halo", F.lit(False))
+    rows = materialize(rows)
 
     last = F.col("_off") + F.col("_cnt") - 1
     edge = F.lit(False)

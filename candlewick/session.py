@@ -46,19 +46,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def scratch_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, made active on the context.
 
-    On a local master without a configured checkpoint folder, a new temporary
-    folder is made and set as the checkpoint folder; on a cluster the setting
-    must exist, because a machine-local folder is not visible to executors.
+    ``spark.checkpoint.dir`` is used when set. Only on a local master without
+    it is a new temporary folder made; on a cluster the setting must exist,
+    because a machine-local folder is not visible to executors.
     """
-    base = checkpoint_dir(spark)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
+    if found:
+        return found
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         base = tempfile.mkdtemp(prefix="candlewick-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def scratch_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the session's shared checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
