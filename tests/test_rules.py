@@ -9,6 +9,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators import folds as fold_ops
 from candlewick.operators import indicators as ind
@@ -116,3 +117,21 @@ def test_layout_does_not_change_results(bars):
     # The exponential mean is summed in different blocks, so it agrees to
     # rounding; the distance from it is a small difference of close numbers.
     assert_same(fine, coarse, KEY, rtol=1e-12, atol=1e-9)
+
+
+def test_input_order_and_partitioning_do_not_change_results(bars):
+    shuffled = bars.repartition(7).orderBy(F.rand(3))
+    base = lab.triple_barrier_labels(ind.feature_table(bars, HOURLY), HOURLY).toPandas()
+    again = lab.triple_barrier_labels(ind.feature_table(shuffled, HOURLY), HOURLY).toPandas()
+    assert_same(again, base, KEY, rtol=1e-12, atol=1e-9)
+
+
+def test_symbols_do_not_affect_each_other(bars):
+    alone = ind.feature_table(bars.filter("symbol = 'BBBUSDT'"), HOURLY).toPandas()
+    together = ind.feature_table(bars, HOURLY).filter("symbol = 'BBBUSDT'").toPandas()
+    assert_same(alone, together, KEY, rtol=1e-12)
+
+
+def test_rsi_stays_between_zero_and_hundred(bars):
+    rsi = ind.rsi_table(bars, layout=HOURLY).toPandas()["feature_rsi"].dropna()
+    assert rsi.between(0, 100).all()
