@@ -275,35 +275,9 @@ def _final_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit every symbol's last fold, save its model, reload it and re-score the
     fold's test rows: one row per symbol with the model folder and how many
     reloaded predictions equal the saved ones."""
-    last = fold_ops.FOLDS - 1
-    tables = _walk_forward(spark, folder, folds=[last])
+    tables = _walk_forward(spark, folder, folds=[fold_ops.FOLDS - 1])
     rows = spark.read.schema(train_plan.TRAINING_SCHEMA).parquet(tables.rows)
-    saved = train_plan.read_predictions(spark, tables)
-    symbols = [r["symbol"] for r in saved.select("symbol").distinct().collect()]
-    checks = []
-    for symbol in symbols:
-        model = train_plan.load_final_model(tables, symbol)
-        test = rows.filter((F.col("symbol") == symbol) & (F.col("role") == "test"))
-        again = train_plan.predict_class(model, test).select(
-            "symbol", "fold", "timestamp", F.col("prediction").alias("_again")
-        )
-        checks.append(again.withColumn("model_path", F.lit(tables.model(symbol))))
-    if not checks:
-        return spark.createDataFrame(
-            [], "symbol string, fold int, model_path string, n_test bigint, n_same bigint, n_train bigint"
-        )
-    again = checks[0]
-    for more in checks[1:]:
-        again = again.unionByName(more)
-    joined = saved.join(again, ["symbol", "fold", "timestamp"])
-    report = joined.groupBy("symbol", "fold", "model_path").agg(
-        F.count(F.lit(1)).cast("long").alias("n_test"),
-        F.sum((F.col("prediction") == F.col("_again")).cast("long")).alias("n_same"),
-    )
-    n_train = rows.filter(F.col("role") == "train").groupBy("symbol", "fold").agg(
-        F.count(F.lit(1)).cast("long").alias("n_train")
-    )
-    return report.join(n_train, ["symbol", "fold"])
+    return train_plan.reload_check(spark, tables, rows)
 
 
 def save_final_model(spark: SparkSession, folder: str) -> DataFrame:
