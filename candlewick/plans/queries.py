@@ -29,10 +29,9 @@ from candlewick.streaming import live
 RANGE_START = dt.datetime(2024, 7, 1)
 RANGE_END = dt.datetime(2024, 10, 1)
 
-# Replaying the landed messages: seq-range files per input partition, and
-# files per micro-batch.
-LANDED_FILES_PER_PARTITION = 4
-LANDED_FILES_PER_BATCH = 1
+# Replaying the landed messages table as a stream: seq ranges, one or more
+# micro-batches each.
+REPLAY_RANGES = 8
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,8 +240,9 @@ def live_candle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     per micro-batch, and return the snapshot after the last batch."""
     root = scratch_root(spark, "live")
     messages = _messages(spark, folder)
-    live.land_in_seq_order(messages, f"{root}/landed", messages.rdd.getNumPartitions() * LANDED_FILES_PER_PARTITION)
-    stream = live.message_stream(spark, f"{root}/landed", messages.schema, LANDED_FILES_PER_BATCH)
+    live.land_in_seq_order(messages, f"{root}/landed", REPLAY_RANGES)
+    files_per_batch = max(1, messages.rdd.getNumPartitions() // REPLAY_RANGES)
+    stream = live.message_stream(spark, f"{root}/landed", messages.schema, files_per_batch)
     query = live.start_live_snapshot(
         spark, stream, _watchlist(spark, folder), f"{root}/snapshot", f"{root}/checkpoint"
     )

@@ -205,19 +205,20 @@ def read_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.parquet(sink_path).select("symbol", *LIVE_FIELDS)
 
 
-def land_in_seq_order(messages: DataFrame, path: str, files: int) -> None:
-    """Write a landed message table as ``files`` Parquet files of contiguous
-    seq ranges, one after another, so a file stream over ``path`` (which
-    takes files oldest first) replays the messages in arrival order, one
-    range per micro-batch.
-
-    Range edges come from a distributed quantile of seq; each range is
-    written by its own job, which reads only that range when the table is
-    stored in seq order, as landed messages are. A stream reading a landing
-    folder that already receives files in order needs none of this.
+def land_in_seq_order(messages: DataFrame, path: str, ranges: int) -> None:
+    """Write a landed message table as ``ranges`` contiguous seq ranges, one
+    write after another, so a file stream over ``path`` (which takes the
+    oldest files first) replays the messages range by range in arrival
+    order. Files of one range are sorted by seq.
+
+    Range edges come from a distributed quantile of seq. Each range is
+    written by its own parallel job, which reads only that range's row
+    groups when the table is stored in seq order, as landed messages are. A
+    stream reading a landing folder that already receives files in order
+    needs none of this.
     """
-    files = max(1, int(files))
-    cuts = sorted(set(messages.approxQuantile("seq", [i / files for i in range(1, files)], 0.001)))
+    ranges = max(1, int(ranges))
+    cuts = sorted(set(messages.approxQuantile("seq", [i / ranges for i in range(1, ranges)], 0.001)))
     edges = [None, *cuts, None]
     for lo, hi in zip(edges, edges[1:]):
         part = messages
@@ -225,7 +226,7 @@ def land_in_seq_order(messages: DataFrame, path: str, files: int) -> None:
             part = part.filter(F.col("seq") >= F.lit(int(lo)))
         if hi is not None:
             part = part.filter(F.col("seq") < F.lit(int(hi)))
-        part.repartition(1).sortWithinPartitions("seq").write.mode("append").parquet(path)
+        part.sortWithinPartitions("seq").write.mode("append").parquet(path)
 
 
 def message_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
