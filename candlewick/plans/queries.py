@@ -91,7 +91,7 @@ def archive_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_months(spark: SparkSession, folder: str) -> DataFrame:
-    return _months(spark, folder)
+    return _months(spark, folder).drop("interval")
 
 
 def duplicate_bars(spark: SparkSession, folder: str) -> DataFrame:
