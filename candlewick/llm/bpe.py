@@ -13,6 +13,7 @@ import base64
 import functools
 import heapq
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -26,14 +27,14 @@ from candlewick.llm.frames import with_fields
 # The split pattern of the vocabulary; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# White space as the split pattern sees it. A match never crosses from other
-# characters into white space, so a text can be cut there first and each
+# White space as the split pattern sees it. A match never runs from other characters into white
+# space, nor from letters or digits into other signs, so a text can be cut there first and each
 # piece looked up before it is split.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PIECES = re.compile(rf"[{SPACE}]*(?:[^\W_]+|(?:[^\w{SPACE}]|_)+[^\W_]*)|[{SPACE}]+")
 
-# Pieces an executor's worker remembers, and the longest one worth remembering.
-CACHE_PIECES = 400_000
+# Pieces an executor's worker remembers in each of two generations, and the longest one worth remembering.
+CACHE_PIECES = 250_000
 CACHE_LENGTH = 48
 
 
@@ -67,6 +68,7 @@ class Codec:
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token. Bit w of ``top`` is set while word w of the queue is not zero."""
@@ -122,14 +124,14 @@ class Codec:
                 new = (left,)
 
     def _packed(self, piece: str) -> bytes:
-        """The ids of a piece as bytes, put together from its matches, which often occur elsewhere too."""
-        matches = self.split(piece)
-        if len(matches) == 1:
-            packed = np.array(self.merge(piece.encode()), dtype="<u4").tobytes()
-        else:
-            packed = b"".join([self.cache.get(match) or self._packed(match) for match in matches])
+        """The ids of a piece as bytes; takes it over from the older generation if it is there."""
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = [i for match in self.split(piece) for i in self.merge(match.encode())]
+            packed = array("I", ids).tobytes()
         if len(piece) <= CACHE_LENGTH:
             if len(self.cache) >= CACHE_PIECES:
+                self.older = dict(self.cache)
                 self.cache.clear()
             self.cache[piece] = packed
         return packed
@@ -154,7 +156,7 @@ def int_lists(lists: list[np.ndarray]) -> pa.Array:
     """Integer arrays as one Arrow list column."""
     ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
     values = np.concatenate(lists) if lists else np.empty(0)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32, copy=False)))
 
 
 def per_list(ids: pa.Array, make: Callable[[np.ndarray], object], kind: pa.DataType) -> pa.Array:
@@ -176,7 +178,7 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", pattern: str =
     @F.arrow_udf("struct<ids: array<int>, n_tokens: long>")
     def encoded(texts: pa.Array) -> pa.Array:
         own = codec(shared.value, pattern)
-        lists = [own.encode(t.as_py() or "") for t in texts]
+        lists = [own.encode(t.as_py() or "").view(np.int32) for t in texts]
         counts = pa.array([len(x) for x in lists], pa.int64())
         return pa.StructArray.from_arrays([int_lists(lists), counts], ["ids", "n_tokens"])
 
