@@ -1,16 +1,14 @@
 """Language identification in two steps: the family, then the language within it.
 
 Both steps use linear support vector machines that each tell two classes apart,
-on the frequencies of letter sequences within words. A text's score is a sum
-over its words, so whole texts are read and a word's share is computed once.
+on the frequencies of letter sequences within words, counted over whole texts.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-import re
-import zlib
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,9 +21,11 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.frames import hash_unit
 
-WORD = re.compile(r"[^\W\d_]+")
+# Letter sequences are counted in this many slots, by a hash with these factors, one per letter.
 SIZE = 2048
-LENGTHS = (1, 2, 3)
+FACTORS = np.array([2654435761, 2246822519, 3266489917], dtype=np.uint32)
+# Characters looked at together, to bound memory on long texts.
+CHUNK = 1 << 20
 # Labelled documents per language that the machines learn from, about, chosen by hash.
 PER_LANGUAGE = 800
 UNKNOWN = "und"
@@ -57,60 +57,42 @@ class Machine(NamedTuple):
     bias: float
 
 
-@functools.lru_cache(maxsize=100_000)
-def sequences(word: str) -> np.ndarray:
-    """Feature numbers of a word's letter sequences, its edges marked."""
-    edged = f"^{word.lower()}$"
-    return np.array([
-        zlib.crc32(edged[i : i + n].encode()) % SIZE for n in LENGTHS for i in range(len(edged) - n + 1)
-    ])
+@functools.cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
-class WordTable:
-    """Sums per word, remembered: one row of ``make(word)`` for every word seen."""
-
-    def __init__(self, make, width: int, most: int = 200_000) -> None:
-        self.make, self.most = make, most
-        self.rows: dict[str, int] = {}
-        self.table = np.zeros((1024, width))
-
-    def total(self, text: str) -> np.ndarray | None:
-        """The sum over a text's words, or None if it has no letter."""
-        counts = Counter(WORD.findall(text))
-        if not counts:
-            return None
-        if len(self.rows) > self.most:
-            self.rows.clear()
-        new = [w for w in counts if w not in self.rows]
-        while len(self.rows) + len(new) > len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        for word in new:
-            self.rows[word] = row = len(self.rows)
-            self.table[row] = self.make(word)
-        at = np.fromiter((self.rows[w] for w in counts), dtype=np.int64, count=len(counts))
-        return np.fromiter(counts.values(), dtype=float, count=len(counts)) @ self.table[at]
-
-
-def frequencies(text: str) -> np.ndarray:
-    """How often each letter sequence occurs in a text, as a share of all, scaled by the root of ``SIZE``."""
-    found = [sequences(word) for word in WORD.findall(text)]
-    counts = np.bincount(np.concatenate(found), minlength=SIZE) if found else np.zeros(SIZE)
-    return counts * (SIZE**0.5 / max(1.0, counts.sum()))
+def frequencies(text: str) -> np.ndarray | None:
+    """How often each sequence of one to three letters occurs, word edges included,
+    as a share of all and scaled by the root of ``SIZE``; None for a text without letters."""
+    text = f" {text.lower()}  "
+    counts = np.zeros(SIZE, dtype=np.int64)
+    for at in range(0, len(text) - 2, CHUNK):
+        codes = np.frombuffer(text[at : at + CHUNK + 2].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        codes = np.where(_letters()[codes], codes, 0).astype(np.uint32)
+        one, two, three = codes[:-2], codes[1:-1], codes[2:]
+        mixed = one * FACTORS[0]
+        for part, kept in ((mixed, one > 0), (mixed := mixed + two * FACTORS[1], one + two > 0), (mixed + three * FACTORS[2], two > 0)):
+            counts += np.bincount((part[kept] ^ part[kept] >> 15) * FACTORS[0] >> 21, minlength=SIZE)
+    total = counts.sum()
+    return counts * (SIZE**0.5 / total) if total else None
 
 
 def fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 30, seed: int = 17) -> tuple[np.ndarray, float]:
     """A linear support vector machine by dual coordinate descent; ``y`` is 1 or -1."""
     x = np.hstack([x, np.ones((len(x), 1))])
-    norms = (x * x).sum(axis=1)
-    alpha, w = np.zeros(len(x)), np.zeros(x.shape[1])
+    norms = (x * x).sum(axis=1).tolist()
+    sides = y.tolist()
+    alpha, w = [0.0] * len(x), np.zeros(x.shape[1])
     rng = np.random.default_rng(seed)
     for _ in range(rounds):
         most = 0.0
-        for i in rng.permutation(len(x)):
-            step = np.clip(alpha[i] - (y[i] * (w @ x[i]) - 1) / norms[i], 0, cost) - alpha[i]
+        for i in rng.permutation(len(x)).tolist():
+            step = min(max(alpha[i] - (sides[i] * float(w @ x[i]) - 1) / norms[i], 0.0), cost) - alpha[i]
             if step:
                 alpha[i] += step
-                w += step * y[i] * x[i]
+                w += step * sides[i] * x[i]
                 most = max(most, abs(step))
         if most < 1e-3:
             break
@@ -118,7 +100,7 @@ def fit_machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int =
 
 
 class LanguageModel:
-    """All machines, evaluated together word by word."""
+    """All machines, evaluated together."""
 
     def __init__(self, machines: list[Machine], languages: list[str]) -> None:
         self.machines = machines
@@ -127,11 +109,6 @@ class LanguageModel:
             self.members.setdefault(FAMILY_OF.get(code, code), []).append(code)
         self.weights = np.array([m.weights for m in machines]).reshape(-1, SIZE)
         self.bias = np.array([m.bias for m in machines])
-        self.words: WordTable | None = None
-
-    def _word(self, word: str) -> np.ndarray:
-        at = sequences(word)
-        return np.append(self.weights[:, at].sum(axis=1), len(at))
 
     def _choose(self, level: str, classes: list[str], margins: np.ndarray) -> tuple[str, float]:
         """The class that wins most duels, and its chance in the closest one."""
@@ -149,12 +126,10 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and a score from 0 to 1; ``und`` and 0 for a text without letters."""
-        if self.words is None:
-            self.words = WordTable(self._word, len(self.machines) + 1)
-        total = self.words.total(text)
-        if total is None or not self.members:
+        x = frequencies(text)
+        if x is None or not self.members:
             return UNKNOWN, 0.0
-        margins = total[:-1] * (SIZE**0.5 / total[-1]) + self.bias
+        margins = self.weights @ x + self.bias
         family, p = self._choose("", list(self.members), margins)
         code, q = self._choose(family, self.members[family], margins)
         return code, p * q
@@ -190,8 +165,9 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per_l
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = [frequencies(t or "").astype(np.float32).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(x, pa.binary())], ["lang", "x"])
+            x = [frequencies(t or "") for t in batch.column("text").to_pylist()]
+            packed = pa.array([None if v is None else v.astype(np.float32).tobytes() for v in x], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), packed], ["lang", "x"])
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["side", "x"])  # the same order on every run
@@ -201,7 +177,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per_l
 
     chosen = labelled.join(F.broadcast(shares), "lang").filter(hash_unit(F.lit("sample"), F.col("text")) < F.col("share"))
     machines = (
-        chosen.select("text", "lang").mapInArrow(described, "lang string, x binary").join(F.broadcast(sides), "lang")
+        chosen.select("text", "lang").mapInArrow(described, "lang string, x binary").dropna().join(F.broadcast(sides), "lang")
         .groupBy("level", "positive", "negative")
         .applyInPandas(fit, "level string, positive string, negative string, weights array<double>, bias double")
         .orderBy("level", "positive", "negative").collect()
