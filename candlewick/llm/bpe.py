@@ -10,7 +10,6 @@ the same however long the pre-token is.
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 import re
 from array import array
@@ -19,6 +18,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(rf"[{SPACE}]*(?:[^\W_]+|(?:[^\w{SPACE}]|_)+[^\W_]*)|[{SPACE}]+")
 
 # Pieces an executor's worker remembers in each of two generations, and the longest one worth remembering.
-CACHE_PIECES = 250_000
+CACHE_PIECES = 160_000
 CACHE_LENGTH = 48
 
 
@@ -48,15 +48,29 @@ BIT = [1 << i for i in range(256)]
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary; remembers common pieces."""
+    """Encodes and decodes with one vocabulary; remembers common pieces.
+
+    Sent to workers as the rank file alone. As a broadcast value it lives there
+    between the tasks of a stage and is freed with the next one.
+    """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> None:
+        self.source = (rank_file, pattern)
         lines = (line.split() for line in rank_file.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.byte_ids = [ranks[bytes([b])] for b in range(256)]
+        self.ranks = ranks
+        self.joined: list[dict[int, int]] = []
+        self.split = regex.compile(pattern).findall
+        self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _build_queue(self) -> None:
+        """What encoding needs beside the vocabulary; a worker that only decodes goes without."""
+        ranks = self.ranks
         # Every way to put a token together from two others: the right part's id, per id of the left part.
-        self.joined: list[dict[int, int]] = [{} for _ in range(max(self.tokens) + 1)]
+        self.joined = [{} for _ in range(max(self.tokens) + 1)]
         for token, rank in ranks.items():
             for i in range(1, len(token)):
                 if token[:i] in ranks and token[i:] in ranks:
@@ -65,15 +79,16 @@ class Codec:
         # word r // 256 is set while rank r has a bucket.
         self.buckets: list[int | list[int] | None] = [None] * len(self.joined)
         self.words = [0] * ((len(self.joined) >> 8) + 1)
-        self.ranks = ranks
-        self.split = regex.compile(pattern).findall
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+
+    def __reduce__(self) -> tuple:
+        return Codec, self.source
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token. Bit w of ``top`` is set while word w of the queue is not zero."""
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
+        if not self.joined:
+            self._build_queue()
         joined, buckets, words = self.joined, self.buckets, self.words
         ids = [self.byte_ids[b] for b in piece]
         n = len(ids)
@@ -136,29 +151,20 @@ class Codec:
             self.cache[piece] = packed
         return packed
 
+    def packed(self, text: str) -> bytes:
+        """Token ids of a text as little-endian 32-bit numbers, special tokens' names being ordinary text."""
+        known, new = self.cache.get, self._packed
+        return b"".join([known(piece) or new(piece) for piece in PIECES.findall(text)])
+
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text, special tokens' names being ordinary text."""
-        known, packed = self.cache.get, self._packed
-        return np.frombuffer(b"".join([known(p) or packed(p) for p in PIECES.findall(text)]), dtype="<u4")
+        """Token ids of a text."""
+        return np.frombuffer(self.packed(text), dtype="<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-@functools.lru_cache(maxsize=2)
-def codec(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Codec:
-    """One codec per worker and vocabulary, kept between tasks."""
-    return Codec(rank_file, pattern)
-
-
-def int_lists(lists: list[np.ndarray]) -> pa.Array:
-    """Integer arrays as one Arrow list column."""
-    ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-    values = np.concatenate(lists) if lists else np.empty(0)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32, copy=False)))
-
-
 def per_list(ids: pa.Array, make: Callable[[np.ndarray], object], kind: pa.DataType) -> pa.Array:
     """One value per row of an integer list column; a null row counts as empty."""
     values, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
@@ -167,30 +173,36 @@ def per_list(ids: pa.Array, make: Callable[[np.ndarray], object], kind: pa.DataT
     return pa.array([make(values[a:b] if ok else empty) for a, b, ok in zip(offsets, offsets[1:], valid)], kind)
 
 
-def encode(docs: DataFrame, rank_file: bytes, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, codec: Broadcast[Codec], text: str = "text", verify: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the token ids of each whole text, and ``n_tokens``.
 
-    A null or empty text has no ids. The vocabulary (under a megabyte) is sent
-    to each worker once. Columns that already have these names are replaced.
+    A null or empty text has no ids. ``verify`` adds ``decodes``: whether the ids
+    decode to the text's bytes. Columns that already have these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+    names = ["ids", "n_tokens", *["decodes"] * verify]
 
-    @F.arrow_udf("struct<ids: array<int>, n_tokens: long>")
+    @F.arrow_udf("struct<ids: array<int>, n_tokens: long" + ", decodes: boolean" * verify + ">")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = codec(shared.value, pattern)
-        lists = [own.encode(t.as_py() or "").view(np.int32) for t in texts]
-        counts = pa.array([len(x) for x in lists], pa.int64())
-        return pa.StructArray.from_arrays([int_lists(lists), counts], ["ids", "n_tokens"])
-
-    return with_fields(docs, encoded(F.col(text)), ["ids", "n_tokens"])
-
-
-def decoded(df: DataFrame, rank_file: bytes, ids: str = "ids") -> Column:
+        own, ids, ends, same = codec.value, bytearray(), [0], []
+        for value in texts:
+            whole = value.as_py() or ""
+            packed = own.packed(whole)
+            ids += packed
+            ends.append(len(ids) // 4)
+            if verify:
+                same.append(own.decode(np.frombuffer(packed, dtype="<u4")) == whole.encode())
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, dtype="<i4")))
+        columns = [lists, pa.array(np.diff(ends), pa.int64()), *[pa.array(same, pa.bool_())] * verify]
+        return pa.StructArray.from_arrays(columns, names)
+
+    return with_fields(docs, encoded(F.col(text)), names)
+
+
+def decoded(codec: Broadcast[Codec], ids: str = "ids") -> Column:
     """The bytes that a column of token ids stands for; null ids give none."""
-    shared = df.sparkSession.sparkContext.broadcast(rank_file)
 
     @F.arrow_udf("binary")
     def bytes_of(column: pa.Array) -> pa.Array:
-        return per_list(column, codec(shared.value).decode, pa.binary())
+        return per_list(column, codec.value.decode, pa.binary())
 
     return bytes_of(F.col(ids))

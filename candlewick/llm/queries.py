@@ -10,6 +10,7 @@ import hashlib
 import os
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,11 @@ def rank_file(folder: str | None = None) -> bytes:
     return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def shared_codec(spark: SparkSession) -> Broadcast[bpe.Codec]:
+    """The vocabulary's codec for all workers; its file has under a megabyte."""
+    return spark.sparkContext.broadcast(bpe.Codec(rank_file()))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated so that small sources gain share, in random order."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
@@ -40,10 +46,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     def ids_sha256(ids: pa.Array) -> pa.Array:
         return bpe.per_list(ids, lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest(), pa.string())
 
-    ranks = rank_file()
-    tokens = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    codec = shared_codec(spark)
+    tokens = bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), codec)
     return tokens.select(
-        "doc_id", "n_tokens", ids_sha256("ids").alias("ids_sha256"), F.sha2(bpe.decoded(tokens, ranks), 256).alias("decoded_sha256")
+        "doc_id", "n_tokens", ids_sha256("ids").alias("ids_sha256"), F.sha2(bpe.decoded(codec), 256).alias("decoded_sha256")
     )
 
 

@@ -33,6 +33,8 @@ MIN_DOCS = 4
 MIN_LIFT = 3.0
 BLOCK = 64
 NEIGHBOURS = 15
+# Words whose terms a worker remembers.
+KNOWN_WORDS = 150_000
 # Votes of the average example without known terms that every score starts from.
 PRIOR_VOTES = 0.5
 
@@ -52,7 +54,7 @@ class Vocabulary:
 
     def _of(self, word: str) -> tuple[int, ...]:
         found = tuple(self.terms[t] for t in word_terms(word.lower()) if t in self.terms)
-        if len(self.known) >= 500_000:
+        if len(self.known) >= KNOWN_WORDS:
             self.known.clear()
         self.known[word] = found
         return found
