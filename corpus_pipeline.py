@@ -39,10 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same bytes."""
-    ranks = queries.rank_file()
-    tokens = bpe.encode(docs, ranks)
-    same = bpe.decoded(tokens, ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", "lang", "source", "n_tokens", "ids", same.alias("decodes"))
+    tokens = bpe.encode(docs, queries.shared_codec(spark), verify=True)
+    return tokens.select("doc_id", "lang", "source", "n_tokens", "ids", "decodes")
 
 
 STAGES = [
