@@ -7,9 +7,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.operators.boosting import fit_forest
 from candlewick.plans import training as train_plan
 from candlewick.schemas import MODEL_FEATURES
 from candlewick.session import scratch_root
@@ -44,9 +46,14 @@ def test_walk_forward_learns_and_reloads(spark, rows):
     assert sorted(scores["fold"]) == [0, 1]
     assert (scores["n_test"] == 60).all() and (scores["n_train"] == 180).all()
     assert (scores["accuracy"] == 1.0).all()
-    model = train_plan.load_final_model(tables, "SEPUSDT")
-    test = stored.filter((F.col("fold") == 1) & (F.col("role") == "test"))
-    again = train_plan.predict_class(model, test).select("timestamp", F.col("prediction").alias("again"))
-    joined = preds.filter(F.col("fold") == 1).join(again, "timestamp")
-    assert joined.filter(F.col("prediction") != F.col("again")).count() == 0
-    assert joined.count() == 60
+    model = train_plan.load_final_model(spark, tables, "SEPUSDT")
+    test = stored.filter((F.col("fold") == 1) & (F.col("role") == "test")).toPandas().sort_values("timestamp")
+    again = model.predict(test[MODEL_FEATURES].to_numpy(float)).tolist()
+    assert again == preds.filter(F.col("fold") == 1).orderBy("timestamp").toPandas()["prediction"].tolist()
+    report = train_plan.reload_check(spark, tables, stored).toPandas()
+    assert report[["n_test", "n_same", "n_train"]].values.tolist() == [[60, 60, 180]]
+
+
+def test_one_class_is_always_predicted():
+    x = np.array([[1.0, 2.0, np.nan], [3.0, 4.0, 5.0]])
+    assert fit_forest(x, np.array([2, 2])).predict(x).tolist() == [2, 2]
