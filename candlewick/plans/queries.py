@@ -227,12 +227,12 @@ def closed_candles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_candle(spark: SparkSession, folder: str) -> DataFrame:
-    return live.latest_candle(live.closed_candles(_messages(spark, folder)))
+    return live.latest_candle(live.closed_candles(_messages(spark, folder), dedupe=False))
 
 
 def watchlist_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     messages = _messages(spark, folder)
-    return live.watchlist_snapshot(_watchlist(spark, folder), live.latest_candle(live.closed_candles(messages)))
+    return live.watchlist_snapshot(_watchlist(spark, folder), live.latest_candle(live.closed_candles(messages, dedupe=False)))
 
 
 def live_candle_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ holding a decimal number.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ from candlewick.schemas import LIVE_FIELDS
 # Message key of each live field: close, high, low, open, volume, taker-buy volume.
 LIVE_KEYS = {"close": "c", "high": "h", "low": "l", "open": "o", "vol": "v", "tbb": "V"}
 
-# Copies of a frame share seq and received_at; the deduplication state of a
-# stream is kept this long past the newest receive time.
-DEDUP_DELAY = "10 minutes"
+
+# Snapshots of one run that stay readable; a reader may still hold an older one.
+KEPT_SNAPSHOTS = 5
 
 
 def _json(value: str = "value") -> Column:
@@ -53,11 +55,10 @@ def _long_field(v: Column, path: str) -> Column:
 
 
 def distinct_frames(messages: DataFrame) -> DataFrame:
-    """One row per seq. On a stream, copies are dropped within a watermark on
-    ``received_at``; copies share it, so none slips through."""
-    if messages.isStreaming:
-        return messages.withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"])
-    return messages.dropDuplicates(["seq"])
+    """One row per seq. A stream passes through unchanged, so no frame is lost
+    however late it lands and no state grows; apply this again where the
+    stream's output is read, since copies of a seq are equal."""
+    return messages if messages.isStreaming else messages.dropDuplicates(["seq"])
 
 
 def watched_symbols(watchlist: DataFrame) -> DataFrame:
@@ -68,13 +69,12 @@ def watched_symbols(watchlist: DataFrame) -> DataFrame:
 def stream_subscribe(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Frames whose JSON holds a string ``s`` equal to a watched symbol, ignoring case."""
     v = _json()
-    tagged = distinct_frames(messages).withColumn(
+    tagged = messages.withColumn(
         "_s", F.when(_type_of(v, "$.s") == "STRING", F.upper(F.try_variant_get(v, "$.s", "string")))
     )
     watched = watched_symbols(watchlist).withColumnRenamed("symbol", "_s")
-    return join_small(tagged.filter(F.col("_s").isNotNull()), watched, "_s", "left_semi").select(
-        "seq", "received_at", "value"
-    )
+    selected = join_small(tagged.filter(F.col("_s").isNotNull()), watched, "_s", "left_semi")
+    return distinct_frames(selected.select("seq", "received_at", "value"))
 
 
 def parse_kline_json(messages: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def closed_candles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     :func:`latest_candle` that give the same result with or without them.
     """
     v = _json()
-    frames = (distinct_frames(messages) if dedupe else messages).withColumn("_v", v)
+    frames = messages.withColumn("_v", v)
     v = F.col("_v")
     fields = {name: _text_number(v, f"$.k.{key}") for name, key in LIVE_KEYS.items()}
     closed = frames.select(
@@ -126,7 +126,8 @@ def closed_candles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     ok = F.col("_closed") & F.col("symbol").isNotNull()
     for name in LIVE_FIELDS:
         ok = ok & F.col(name).isNotNull()
-    return closed.filter(ok).drop("_closed")
+    kept = closed.filter(ok).drop("_closed")
+    return distinct_frames(kept) if dedupe else kept
 
 
 def _epoch_ms(ms: Column) -> Column:
@@ -180,17 +181,24 @@ def start_live_snapshot(
     restarts where it left off and ends with the same snapshot as one
     uninterrupted run; the maximum by seq does not depend on the order or
     grouping of micro-batches. After each batch the full snapshot (watchlist
-    outer-joined with the state) overwrites the Parquet table at
-    ``sink_path``; a replayed batch writes the same snapshot again. Copies of
+    outer-joined with the state) is written to a new folder under
+    ``sink_path``; :func:`read_snapshot` takes the newest complete one, so a
+    snapshot can be read at any moment. Only this run's own older folders are removed. Copies of
     a seq are not dropped first: they carry the same candle, so the maximum
     by seq is the same, and no deduplication state is kept.
     """
     latest = latest_candle(_counting_frames(messages, watchlist))
     static_watch = watchlist
 
+    published: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshot = watchlist_snapshot(static_watch, batch)
-        snapshot.coalesce(1).write.mode("overwrite").parquet(sink_path)
+        path = f"{sink_path}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        watchlist_snapshot(static_watch, batch).write.parquet(path)
+        published.append(path)
+        while len(published) > KEPT_SNAPSHOTS:
+            fs, old = _hadoop_path(spark, published.pop(0))
+            fs.delete(old, True)
 
     writer = (
         latest.writeStream.outputMode("complete")
@@ -201,8 +209,18 @@ def start_live_snapshot(
     return writer.start()
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def read_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
-    return spark.read.parquet(sink_path).select("symbol", *LIVE_FIELDS)
+    """The newest snapshot that was written completely."""
+    fs, done = _hadoop_path(spark, f"{sink_path}/*/_SUCCESS")
+    complete = [status.getPath().getParent().toString() for status in fs.globStatus(done) or []]
+    if not complete:
+        raise FileNotFoundError(f"no complete snapshot under {sink_path}")
+    return spark.read.parquet(max(complete)).select("symbol", *LIVE_FIELDS)
 
 
 def land_in_seq_order(messages: DataFrame, path: str, ranges: int) -> None:

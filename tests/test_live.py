@@ -67,7 +67,7 @@ def test_snapshot_survives_a_restart(spark, odd_dir):
     run(f"{root}/b", f"{root}/b-ck", {"availableNow": True})
     restarted = live.read_snapshot(spark, f"{root}/a").toPandas()
     whole = live.read_snapshot(spark, f"{root}/b").toPandas()
-    assert partial >= 0
+    assert partial > 0
     assert_same(restarted, whole, ["symbol"], rtol=0)
     want = duck(odd_dir, LIVE_TABLES).execute(live_sql.LIVE_CANDLE_SNAPSHOT_SQL).df()
     assert_same(whole, want, ["symbol"], rtol=0)
@@ -87,6 +87,24 @@ def test_subscription_as_a_stream_gives_the_same_rows(spark, small_dir):
         .start()
     )
     query.awaitTermination()
-    got = spark.read.parquet(f"{root}/out").toPandas()
+    got = live.distinct_frames(spark.read.parquet(f"{root}/out")).toPandas()
     want = q.stream_subscribe(spark, small_dir).toPandas()
     assert_same(got, want, ["seq"], rtol=0)
+
+
+def test_late_frames_reach_the_stream(spark):
+    """Made-up frames: the second file holds one received an hour earlier and a repeated seq."""
+    root = scratch_root(spark, "live-late")
+    frame = '{"s":"AAUSDT","k":{}}'
+    files = [[(10, "2025-03-03 12:00:00")], [(2, "2025-03-03 11:00:00"), (10, "2025-03-03 12:00:00")], [(11, "2025-03-03 12:01:00")]]
+    for rows in files:
+        landed = spark.createDataFrame([(seq, at, frame) for seq, at in rows], "seq long, at string, value string")
+        landed.selectExpr("seq", "cast(at as timestamp) received_at", "value").coalesce(1).write.mode("append").parquet(f"{root}/landed")
+    watchlist = spark.createDataFrame([("aausdt",)], "symbol string")
+    landed = spark.read.parquet(f"{root}/landed")
+    selected = live.stream_subscribe(live.message_stream(spark, f"{root}/landed", landed.schema, 1), watchlist)
+    writer = selected.writeStream.option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    got = live.distinct_frames(spark.read.parquet(f"{root}/out"))
+    assert sorted(r["seq"] for r in got.collect()) == [2, 10, 11]
+    assert sorted(map(str, got.collect())) == sorted(map(str, live.stream_subscribe(landed, watchlist).collect()))
