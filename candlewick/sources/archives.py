@@ -9,8 +9,10 @@ listing ``(path, modification_time, length, content)``, as produced by
 from __future__ import annotations
 
 import io
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -34,6 +36,9 @@ SCAN_SCHEMA = "path string, line_no bigint, line string"
 # Lines handed to Spark per Arrow batch while unzipping one archive.
 SCAN_BATCH_LINES = 65_536
 
+# What reading bytes that are not a whole, plain ZIP raises. Anything else, such as a lack of memory, fails the task.
+BAD_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, struct.error)
+
 
 def archive_manifest(
     requests: DataFrame,
@@ -89,7 +94,7 @@ def _first_member_lines(content: bytes) -> list[str] | None:
             if not members:
                 return None
             data = archive.read(members[0])
-    except Exception:
+    except BAD_ZIP:
         return None
     if not data:
         return []

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -30,6 +31,9 @@ def write_by_symbol(
 ) -> None:
     """Overwrite the symbol partitions of ``path`` that ``df`` holds.
 
+    Rows are brought together by symbol and year first, so a symbol gets a file
+    or two per year however many tasks there are, and none is left to one task.
+
     ``input_path`` is the table ``df`` was read from; writing over it is
     refused, because replacing a table while reading it can lose both.
     """
@@ -37,6 +41,7 @@ def write_by_symbol(
         raise ValueError(f"output path {path} is the input path; write to another folder")
     (
         df.select(*columns)
+        .repartition("symbol", F.year("timestamp"))
         .sortWithinPartitions("symbol", "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
