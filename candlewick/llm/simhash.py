@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
@@ -177,19 +176,18 @@ def near_duplicates(
     Repeated rows stay repeated; an empty table gives no rows.
     """
     prints = saved(docs.select(F.col(doc_id).alias("id"), fingerprint_column(text, shingle).alias("fp")))
-    return _grouped(prints, direct_group).select(F.col("id").alias(doc_id), "fp", "group", "component_id")
+    groups = _groups(saved(prints.groupBy("fp").agg(F.min("id").alias("first"))), direct_group)
+    first = groups.groupBy("group").agg(F.min("first").alias("component_id"))
+    classes = saved(groups.join(first, "group").select(F.col("fp").alias("_fp"), "group", "component_id"))
+    found = prints.join(classes, F.col("fp") == F.col("_fp"))
+    return found.select(F.col("id").alias(doc_id), "fp", "group", "component_id")
 
 
-def _grouped(prints: DataFrame, direct_group: int = DIRECT_GROUP) -> DataFrame:
-    """Adds ``group`` and ``component_id`` to rows that hold ``id`` and ``fp``."""
-    distinct = saved(prints.groupBy("fp").agg(F.min("id").alias("first_id")))
+def _groups(distinct: DataFrame, direct_group: int = DIRECT_GROUP) -> DataFrame:
+    """Adds ``group``, the smallest linked fingerprint, to one row per fingerprint ``fp``."""
     parts = connected_components(near_links(distinct, direct_group))
-    named = distinct.join(parts, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("group")
-    )
-    first = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    classes = saved(named.join(first, "group").select(F.col("fp").alias("_fp"), "group", "component_id"))
-    return prints.join(classes, F.col("fp") == F.col("_fp")).drop("_fp")
+    joined = distinct.join(parts, F.col("fp") == F.col("node"), "left")
+    return joined.select(*distinct.columns, F.coalesce("component", "fp").alias("group"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
@@ -197,13 +195,14 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     The one with the smallest id stays; among rows that share it, or have none,
     the one with the smallest hash. Fully equal rows count as one. Documents
-    are told apart by 128 bits of hash over all columns, so only these digests
-    are grouped and the texts are shuffled once.
+    are told apart by 128 bits of hash over all columns. The best of each group
+    is found by partial aggregation, so a group of any size loads no single
+    task, and only the documents that stay are compared as whole rows.
     """
     digests = [F.xxhash64(*docs.columns).alias("_h1"), F.xxhash64(F.lit("second"), *docs.columns).alias("_h2")]
-    prints = saved(docs.select(F.col(doc_id).alias("id"), fingerprint_column(text, shingle).alias("fp"), *digests))
-    order = W.partitionBy("group").orderBy(F.col("id").asc_nulls_last(), "_h1", "_h2")
-    kept = _grouped(prints).withColumn("_n", F.row_number().over(order)).filter("_n = 1").select("_h1", "_h2")
-    copies = W.partitionBy("_h1", "_h2").orderBy("_h1")
-    single = docs.select("*", *digests).withColumn("_n", F.row_number().over(copies)).filter("_n = 1")
-    return single.join(kept, ["_h1", "_h2"], "left_semi").select(*without(docs, []))
+    prints = docs.select(F.col(doc_id).alias("id"), fingerprint_column(text, shingle).alias("fp"), *digests)
+    best = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "_h1", "_h2")).alias("first")
+    groups = _groups(saved(prints.groupBy("fp").agg(best)))
+    kept = saved(groups.groupBy("group").agg(F.min("first").alias("first")).select("first._h1", "first._h2"))
+    stay = docs.select("*", *digests).join(kept, ["_h1", "_h2"], "left_semi")
+    return stay.dropDuplicates(["_h1", "_h2"]).select(*without(docs, []))
