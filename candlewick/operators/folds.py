@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.labels import label_rows
 from candlewick.operators.series import DEFAULT_LAYOUT, SeriesLayout, number_rows
 from candlewick.schemas import MODEL_FEATURES
 
@@ -78,8 +77,3 @@ def training_rows(labelled: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) ->
 def fold_class_balance(training: DataFrame) -> DataFrame:
     """Rows per (symbol, fold, role, label) that occurs."""
     return training.groupBy("symbol", "fold", "role", "label").agg(F.count(F.lit(1)).cast("long").alias("n"))
-
-
-def labelled_with_positions(features: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Label rows that keep their position columns, so folds need no new numbering."""
-    return label_rows(features, layout)

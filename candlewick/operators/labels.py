@@ -40,12 +40,14 @@ def label_rows(
     volume_window: int = VOLUME_WINDOW,
 ) -> DataFrame:
     """Feature rows with vol_mean, horizon, take_profit, stop_loss, censored,
-    touch_offset and target, plus internal ``_pos``/``_n``/``_bucket``."""
+    touch_offset, target and the close and time at which a long position
+    would exit (null when censored), plus internal ``_pos``/``_n``/``_bucket``."""
     longest = max(fast, slow)
     rows = number_rows(features, layout, before=volume_window - 1, after=longest)
     w = row_window(layout)
     rows = rows.withColumn("vol_mean", full_mean(F.col("volume").cast("double"), volume_window, layout))
     rows = rows.withColumn("_future", F.collect_list(F.col("close").cast("double")).over(w.rowsBetween(1, longest)))
+    rows = rows.withColumn("_times", F.collect_list("timestamp").over(w.rowsBetween(1, longest)))
     rows = drop_halo(rows)
     rows = rows.withColumn("horizon", dynamic_horizon("volume", "vol_mean", fast, slow))
     take_profit, stop_loss = barrier_levels("close", "atr", pt, sl)
@@ -74,7 +76,9 @@ def label_rows(
         .otherwise(F.lit(-1))
         .cast("long")
     )
-    return rows.withColumn("target", target).drop("_future", "_first")
+    last = F.when(~F.col("censored"), F.coalesce("touch_offset", "horizon") - 1).cast("int")
+    rows = rows.withColumn("exit_close", F.get("_future", last)).withColumn("exit_time", F.get("_times", last))
+    return rows.withColumn("target", target).drop("_future", "_times", "_first")
 
 
 def triple_barrier_labels(

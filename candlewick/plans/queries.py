@@ -1,7 +1,7 @@
 """Named jobs over a folder of input tables.
 
 Each function takes a session and the folder holding ``history_symbols``,
-``kline_archives``, ``kline_messages`` and ``watchlist`` as Parquet, and
+``kline_archives``, ``archive_landings``, ``kline_messages`` and ``watchlist`` as Parquet, and
 returns a DataFrame. Jobs that write tables write them under a fresh folder
 inside the session's shared checkpoint folder.
 """
@@ -13,15 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators import coverage, evaluation
 from candlewick.operators import folds as fold_ops
 from candlewick.operators import indicators as ind
 from candlewick.operators import ingest as ing
 from candlewick.operators import labels as lab
 from candlewick.operators import reports
-from candlewick.plans import history
+from candlewick.plans import history, live_history
 from candlewick.plans import training as train_plan
+from candlewick.schemas import BAR_SCHEMA, feature_schema
 from candlewick.session import scratch_root
 from candlewick.sources import archives as arc
+from candlewick.sources.storage import read_by_symbol, write_table
 from candlewick.sources.tables import read_table
 from candlewick.streaming import live
 
@@ -71,7 +74,8 @@ def _months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bars(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.dedupe_bars(_months(spark, folder))
+    """Bars read back from a written table, so that later steps unzip nothing again."""
+    return ingest_history(spark, folder)
 
 
 def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,16 +109,40 @@ def bar_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest as a job that writes the bar table -------------------------------
 
 
-def ingest_history(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_root(spark, "history")
+def ingest_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the bar table under ``root``, by default a new folder."""
+    root = root or scratch_root(spark, "history")
     return history.ingest_history(spark, _requests(spark, folder), _archives(spark, folder), root)
 
 
-def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_root(spark, "history")
+def refresh_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh the bar table that an earlier run wrote under ``root``; without one, begin a new table."""
+    root = root or scratch_root(spark, "history")
     return history.refresh_history(spark, _requests(spark, folder), _archives(spark, folder), root)
 
 
+def archive_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested archives that landed again after their month."""
+    return coverage.archive_freshness(archive_manifest(spark, folder), read_table(spark, folder, "archive_landings"))
+
+
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Holes in each symbol's bars, and whether unusable archives explain them."""
+    root = scratch_root(spark, "history")
+    bars = ingest_history(spark, folder, root)
+    return coverage.bar_gaps(bars, spark.read.parquet(history.HistoryTables(root).status))
+
+
+def _extended(spark: SparkSession, folder: str, archived: DataFrame) -> DataFrame:
+    live_part = live.live_bars(_messages(spark, folder), _requests(spark, folder))
+    return live_history.extend_history(spark, archived, live_part, scratch_root(spark, "extended-bars"))
+
+
+def extend_history_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived bars continued by the closed live candles, written as one table."""
+    return _extended(spark, folder, ingest_history(spark, folder))
+
+
 # --- indicators on every bar ----------------------------------------------------
 
 
@@ -271,6 +299,44 @@ def predict_class(spark: SparkSession, folder: str) -> DataFrame:
     return train_plan.read_predictions(spark, _walk_forward(spark, folder))
 
 
+def fold_accuracy_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of each class per fold."""
+    return evaluation.accuracy_by_class(predict_class(spark, folder))
+
+
+def fold_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature moves between a fold's training and test rows."""
+    return evaluation.feature_drift(training_rows(spark, folder))
+
+
+def _fitted_history(spark: SparkSession, folder: str, folds: list[int]):
+    """Run history to labels and fit the named folds: the folders of both jobs."""
+    tables = history.HistoryTables(scratch_root(spark, "history"))
+    labelled = history.history_to_labels(spark, _requests(spark, folder), _archives(spark, folder), tables.root)
+    training = fold_ops.training_rows(labelled).filter(F.col("fold").isin(folds))
+    return tables, train_plan.run_walk_forward(spark, training, scratch_root(spark, "training"))
+
+
+def signal_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean return of following the models' long signals, against entering on
+    every bar; the signalled trades are written as a table of their own."""
+    tables, fitted = _fitted_history(spark, folder, list(range(fold_ops.FOLDS)))
+    features = read_by_symbol(spark, tables.features, feature_schema())
+    trades = evaluation.predicted_trades(train_plan.read_predictions(spark, fitted), features)
+    root = scratch_root(spark, "trades")
+    write_table(trades, f"{root}/predicted")
+    trades = spark.read.parquet(f"{root}/predicted")
+    write_table(evaluation.signalled_trades(trades), f"{root}/signalled")
+    return evaluation.signal_returns(trades)
+
+
+def live_feature_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Live bars scored with each symbol's saved last-fold model."""
+    tables, fitted = _fitted_history(spark, folder, [fold_ops.FOLDS - 1])
+    extended = _extended(spark, folder, read_by_symbol(spark, tables.bars, BAR_SCHEMA))
+    return live_history.score_live_bars(spark, extended, fitted)
+
+
 def _final_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit every symbol's last fold, save its model, reload it and re-score the
     fold's test rows: one row per symbol with the model folder and how many

@@ -12,3 +12,14 @@ FROM (SELECT DISTINCT symbol, interval FROM history_symbols) r,
      (SELECT unnest([2023, 2024]) AS year) y,
      (SELECT unnest(range(1, 13)) AS month) m
 """
+
+# The same rows as :func:`candlewick.operators.coverage.archive_freshness`, over
+# the views ``history_symbols`` and ``archive_landings``.
+ARCHIVE_FRESHNESS_SQL = f"""
+SELECT m.symbol, m.interval, m.year, m.month, m.path, min(l.landed_at) AS first_landed_at,
+       max(l.landed_at) AS last_landed_at, count(DISTINCT l.landing_id) AS n_landings
+FROM ({ARCHIVE_MANIFEST_SQL}) m JOIN archive_landings l USING (path)
+GROUP BY ALL
+HAVING min(l.landed_at) < max(l.landed_at)
+   AND max(l.landed_at)::TIMESTAMP >= make_date(m.year, m.month, 1) + INTERVAL 1 MONTH
+"""

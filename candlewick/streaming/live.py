@@ -19,9 +19,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import DECIMAL_PATTERN
+from candlewick.functions.columns import DECIMAL_PATTERN, epoch_ms_to_timestamp
 from candlewick.operators.joins import join_small
-from candlewick.schemas import LIVE_FIELDS
+from candlewick.schemas import BAR_COLUMNS, LIVE_FIELDS
+from candlewick.sources.archives import MAX_EPOCH_MS
 
 # Message key of each live field: close, high, low, open, volume, taker-buy volume.
 LIVE_KEYS = {"close": "c", "high": "h", "low": "l", "open": "o", "vol": "v", "tbb": "V"}
@@ -102,38 +103,58 @@ def parse_kline_json(messages: DataFrame) -> DataFrame:
     )
 
 
-def closed_candles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Closed-candle frames of every symbol with the six live fields as doubles.
-
-    A frame counts when it is a JSON object with a string ``s``, an object
-    ``k`` whose ``x`` is true, and all six fields text parsing as numbers.
-    ``dedupe=False`` keeps copies of a seq, for consumers such as
-    :func:`latest_candle` that give the same result with or without them.
-    """
-    v = _json()
-    frames = messages.withColumn("_v", v)
+def _closed_frames(messages: DataFrame, **extra: Column) -> DataFrame:
+    """Frames of closed candles, with the columns ``extra`` made from the decoded message ``_v``."""
+    frames = messages.withColumn("_v", _json())
     v = F.col("_v")
     fields = {name: _text_number(v, f"$.k.{key}") for name, key in LIVE_KEYS.items()}
     closed = frames.select(
         "seq",
         F.when(_type_of(v, "$.s") == "STRING", F.try_variant_get(v, "$.s", "string")).alias("symbol"),
-        F.when(_long_field(v, "$.k.t").isNotNull(), _epoch_ms(_long_field(v, "$.k.t"))).alias("open_time"),
+        F.when(_long_field(v, "$.k.t").isNotNull(), epoch_ms_to_timestamp(_long_field(v, "$.k.t"))).alias("open_time"),
         (_is_object(v, "$") & _is_object(v, "$.k")
          & (_type_of(v, "$.k.x") == "BOOLEAN")
          & F.coalesce(F.try_variant_get(v, "$.k.x", "boolean"), F.lit(False))).alias("_closed"),
         *[fields[name].alias(name) for name in LIVE_FIELDS],
+        *[column.alias(name) for name, column in extra.items()],
     )
     ok = F.col("_closed") & F.col("symbol").isNotNull()
     for name in LIVE_FIELDS:
         ok = ok & F.col(name).isNotNull()
-    kept = closed.filter(ok).drop("_closed")
-    return distinct_frames(kept) if dedupe else kept
+    return closed.filter(ok).drop("_closed")
+
 
+def closed_candles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Closed-candle frames of every symbol with the six live fields as doubles.
+
+    A frame counts when it is a JSON object with a string ``s``, an object
+    ``k`` whose ``x`` is true, and all six fields text parsing as numbers.
+    ``dedupe=False`` keeps copies of a seq, for consumers such as
+    :func:`latest_candle` that give the same result with or without them.
+    """
+    kept = _closed_frames(messages)
+    return distinct_frames(kept) if dedupe else kept
 
-def _epoch_ms(ms: Column) -> Column:
-    from candlewick.functions.columns import epoch_ms_to_timestamp
 
-    return epoch_ms_to_timestamp(ms)
+def live_bars(messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Closed candles of the requested (symbol, interval) pairs as bars, one per
+    symbol and time: the one received last. Case matters, and a candle whose
+    open time isn't in epoch milliseconds is left out."""
+    v = F.col("_v")
+    frames = _closed_frames(
+        messages,
+        interval=F.when(_type_of(v, "$.k.i") == "STRING", F.try_variant_get(v, "$.k.i", "string")),
+        open_ms=_long_field(v, "$.k.t"),
+        number_of_trades=_long_field(v, "$.k.n").try_cast("int"),
+    ).filter(F.col("open_ms") < MAX_EPOCH_MS)
+    wanted = join_small(frames, requests.select("symbol", "interval").distinct(), ["symbol", "interval"], "left_semi")
+    values = wanted.select(
+        "seq", "symbol", F.col("open_time").alias("timestamp"),
+        *[F.col(c).cast("float").alias(c) for c in ("open", "high", "low", "close")],
+        F.col("vol").cast("float").alias("volume"), "number_of_trades", F.col("tbb").cast("float").alias("taker_buy_base"),
+    )
+    latest = values.groupBy("symbol", "timestamp").agg(F.max_by(F.struct(*BAR_COLUMNS[2:]), "seq").alias("_b"))
+    return latest.select("symbol", "timestamp", "_b.*")
 
 
 def latest_candle(candles: DataFrame) -> DataFrame:
