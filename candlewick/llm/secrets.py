@@ -71,11 +71,13 @@ def find_spans(text: str, model: TokenModel | None) -> list[tuple[int, int, int]
     spans = [(start, kind, end) for start, kind, end, _ in known_spans(text)]
     if model is None:
         return spans
-    covered = list(spans)
+    # Candidates come in text order, so one pass over the known spans finds every overlap.
+    known, at, reach = len(spans), 0, 0
     for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in covered):
-            continue
-        if model.score(m[0]) > model.threshold:
+        while at < known and spans[at][0] < m.end():
+            reach = max(reach, spans[at][2])
+            at += 1
+        if reach <= m.start() and model.score(m[0]) > model.threshold:
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
