@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.frames import with_fields
+from candlewick.llm.frames import send_few_texts, with_fields
 
 # The split pattern of the vocabulary; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -179,6 +179,7 @@ def encode(docs: DataFrame, codec: Broadcast[Codec], text: str = "text", verify:
     A null or empty text has no ids. ``verify`` adds ``decodes``: whether the ids
     decode to the text's bytes. Columns that already have these names are replaced.
     """
+    send_few_texts(docs.sparkSession)
     names = ["ids", "n_tokens", *["decodes"] * verify]
 
     @F.arrow_udf("struct<ids: array<int>, n_tokens: long" + ", decodes: boolean" * verify + ">")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.session import ensure_checkpoint_dir
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Whole texts that a Python worker takes at once. Spark's default of 10,000 suits numbers, not documents.
+TEXTS_AT_ONCE = 1000
+
 
 def without(df: DataFrame, names: list[str]) -> list[Column]:
     """Columns of ``df`` except those named, whatever their letter case."""
@@ -31,6 +35,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def send_few_texts(spark: SparkSession) -> None:
+    """Lower the session's rows per Arrow batch to ``TEXTS_AT_ONCE``; a smaller setting stays."""
+    rows = int(spark.conf.get(ARROW_ROWS))
+    if rows <= 0 or rows > TEXTS_AT_ONCE:
+        spark.conf.set(ARROW_ROWS, TEXTS_AT_ONCE)
+
+
 def hash_unit(*cols: Column) -> Column:
     """A uniform number in [0, 1) that depends on the given columns only."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(2**53))

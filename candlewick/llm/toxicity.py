@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.frames import hash_unit
+from candlewick.llm.frames import hash_unit, send_few_texts
 
 WORD = re.compile(r"[^\W\d_]+")
 # Word beginnings that count as terms of their own, in letters.
@@ -207,6 +207,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Colum
     Whole texts are scored. A null or empty text, or one without any known
     term, has no evidence and gets the base rate of such examples.
     """
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<score: double, evidence: array<struct<doc_id: long, similarity: double, toxic: int>>>")
