@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that labelled toxic
-documents use far more often than others: words and their first letters, so
-that unseen endings still match. The nearest examples by exact cosine vote,
-each with its similarity as weight, and are returned as evidence.
+Examples and documents are TF-IDF vectors over terms found almost only in toxic
+documents: words and their first letters, so that unseen endings still match.
+The nearest examples by exact cosine vote, each with its similarity as weight,
+and are returned as evidence. How many votes and mentions make a document toxic
+is learned from the examples, as clean texts may hold such a term by chance.
 """
 
 from __future__ import annotations
@@ -29,14 +30,15 @@ PREFIXES = (4, 5, 6)
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5000
 MIN_DOCS = 4
-# A term is kept if its documents are toxic this many times as often as all are.
-MIN_LIFT = 3.0
+# A term is kept if at least this share of its documents is toxic. Terms that clean documents use
+# more often would make those the nearest examples of toxic ones.
+MIN_TOXIC_SHARE = 0.8
 BLOCK = 64
 NEIGHBOURS = 15
 # Words whose terms a worker remembers.
 KNOWN_WORDS = 150_000
-# Votes of the average example without known terms that every score starts from.
-PRIOR_VOTES = 0.5
+# Strength of the penalty on the weights of votes and mentions, and on the constant.
+PENALTY = np.array([1e-3, 1.0, 1.0, 1.0])
 
 
 def word_terms(word: str) -> list[str]:
@@ -59,9 +61,10 @@ class Vocabulary:
         self.known[word] = found
         return found
 
-    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers, ascending, and weights of length one together."""
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
+        """Term numbers, ascending, weights of length one together, and how many words hold a term."""
         counts: Counter = Counter()
+        mentions = 0
         known, new = self.known, self._of
         for word in WORD.findall(text):
             found = known.get(word)
@@ -69,9 +72,10 @@ class Vocabulary:
                 found = new(word)
             if found:
                 counts.update(found)
+                mentions += 1
         terms = np.array(sorted(counts), dtype=np.int64)
         weights = np.array([1 + math.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
-        return terms, weights / (np.linalg.norm(weights) or 1.0)
+        return terms, weights / (np.linalg.norm(weights) or 1.0), mentions
 
 
 class BlockMaxIndex:
@@ -121,21 +125,56 @@ class BlockMaxIndex:
         return [(score, -i) for score, i in sorted(best, reverse=True)]
 
 
+def fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with a squared penalty; each row stands for ``counts`` equal ones."""
+    weights = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = _logistic(x @ weights)
+        slope = x.T @ (counts * (p - y)) + PENALTY * weights
+        step = np.linalg.solve((x.T * (counts * p * (1 - p))) @ x + np.diag(PENALTY), slope)
+        weights -= step
+        if np.abs(step).max() < 1e-8:
+            break
+    return weights
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 class ToxicityModel:
-    """Labelled examples behind a block-max index, with the base rate of those it can't place."""
+    """Labelled examples behind a block-max index, and what their votes are worth.
 
-    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[int, int, np.ndarray, np.ndarray]], base: float) -> None:
-        self.vocabulary, self.base = vocabulary, base
+    ``examples`` holds id, label, terms, weights and mentions of those with known
+    terms; ``plain`` counts the clean and the toxic ones without any.
+    """
+
+    def __init__(
+        self, vocabulary: Vocabulary, examples: list[tuple[int, int, np.ndarray, np.ndarray, int]], plain: tuple[int, int]
+    ) -> None:
+        self.vocabulary, self.base = vocabulary, (plain[1] + 0.5) / (sum(plain) + 1)
         self.ids = [doc_id for doc_id, *_ in examples]
         self.toxic = [toxic for _, toxic, *_ in examples]
-        self.index = BlockMaxIndex([(terms, weights) for *_, terms, weights in examples], len(vocabulary.terms))
-
-    def score(self, text: str, k: int = NEIGHBOURS) -> tuple[float, list[tuple[float, int]]]:
-        """The share of toxic votes, 0 to 1, and the examples that voted."""
-        terms, weights = self.vocabulary.vector(text)
-        near = self.index.nearest(terms, weights, k) if len(terms) else []
-        votes = sum(s for s, _ in near) + PRIOR_VOTES
-        return (sum(s for s, i in near if self.toxic[i]) + PRIOR_VOTES * self.base) / votes, near
+        self.index = BlockMaxIndex([(terms, weights) for *_, terms, weights, _ in examples], len(vocabulary.terms))
+        # Each example is judged by the others, as a new document would be.
+        rows = [[1.0, 0.0, 0.0, 0.0]] * 2
+        for own, (*_, terms, weights, mentions) in enumerate(examples):
+            near = [(s, i) for s, i in self.index.nearest(terms, weights, NEIGHBOURS + 1) if i != own]
+            rows.append(self._signs(near[:NEIGHBOURS], mentions))
+        counts = np.array([*plain, *[1] * len(examples)], dtype=float)
+        self.worth = fit_logistic(np.array(rows), np.array([0, 1, *self.toxic], dtype=float), counts)
+
+    def _signs(self, near: list[tuple[float, int]], mentions: int) -> list[float]:
+        toxic = sum(s for s, i in near if self.toxic[i])
+        return [1.0, toxic, sum(s for s, _ in near) - toxic, math.log1p(mentions)]
+
+    def score(self, text: str) -> tuple[float, list[tuple[float, int]]]:
+        """How likely the text is toxic, 0 to 1, and the examples that voted."""
+        terms, weights, mentions = self.vocabulary.vector(text)
+        near = self.index.nearest(terms, weights, NEIGHBOURS) if len(terms) else []
+        if not near:
+            return self.base, near
+        return float(_logistic(np.dot(self._signs(near, mentions), self.worth))), near
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,12 +212,11 @@ def fit_toxicity(
         F.col("_id").cast("long").alias("id"), F.col(text).alias("text"), (F.col("_toxic") > 0).alias("toxic")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n, n_toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0))).first()
-        rate = n_toxic / max(1, n)
+        n = sample.count()
         counts = sample.mapInArrow(_term_counts, "term string, docs long, toxic long").groupBy("term").agg(
             F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")
         )
-        telling = counts.filter((F.col("toxic") >= MIN_DOCS) & (F.col("toxic") >= F.col("docs") * min(0.5, MIN_LIFT * rate)))
+        telling = counts.filter((F.col("toxic") >= MIN_DOCS) & (F.col("toxic") >= F.col("docs") * MIN_TOXIC_SHARE))
         kept = telling.orderBy(F.desc("toxic"), "docs", "term").limit(MAX_TERMS).collect()
         vocabulary = Vocabulary({row["term"]: math.log((1 + n) / (1 + row["docs"])) + 1 for row in kept})
         return _indexed(sample, vocabulary)
@@ -192,13 +230,14 @@ def _indexed(sample: DataFrame, vocabulary: Vocabulary) -> ToxicityModel:
             made = [vocabulary.vector(t or "") for t in batch.column("text").to_pylist()]
             columns = [batch.column("id"), batch.column("toxic").cast(pa.int32())]
             columns += [pa.array([m[i].tolist() for m in made], pa.list_(kind)) for i, kind in enumerate((pa.int64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "terms", "weights"])
+            columns.append(pa.array([mentions for *_, mentions in made], pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "terms", "weights", "mentions"])
 
-    rows = sample.mapInArrow(vectors, "id long, toxic int, terms array<long>, weights array<double>")
+    rows = sample.mapInArrow(vectors, "id long, toxic int, terms array<long>, weights array<double>, mentions long")
     plain = rows.filter(F.size("terms") == 0).agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     found = rows.filter(F.size("terms") > 0).orderBy("id").collect()
-    examples = [(r["id"], r["toxic"], np.array(r["terms"]), np.array(r["weights"])) for r in found]
-    return ToxicityModel(vocabulary, examples, (plain[1] + 0.5) / (plain[0] + 1))
+    examples = [(r["id"], r["toxic"], np.array(r["terms"]), np.array(r["weights"]), r["mentions"]) for r in found]
+    return ToxicityModel(vocabulary, examples, (plain[0] - plain[1], plain[1]))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
