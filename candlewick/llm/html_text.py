@@ -42,10 +42,11 @@ AROUND_WORDS = frozenset(
     " sidebar signup skip social sponsor sponsored subscribe tags toolbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
-HIDDEN = re.compile(r"\shidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 
-PLAIN, ARTICLE, AROUND = 0, 1, 2
+# NAMED_AROUND: around the article by its names alone, which may only describe the page's layout.
+PLAIN, ARTICLE, AROUND, NAMED_AROUND = 0, 1, 2, 3
 
 # Labelled blocks, page by page in page order: container (a: article, p: plain,
 # x: menu, advert, comments and the like), words, linked words, and + for main text.
@@ -73,19 +74,22 @@ class Block(NamedTuple):
 
 
 def _place(tag: str, attributes: str, outer: int) -> int:
-    """The container kind inside a tag. What surrounds an article's text keeps that kind within."""
+    """The container kind inside a tag. What surrounds an article's text keeps that kind within,
+    but an article element counts again inside a container known by its names alone."""
     if outer == AROUND or tag in AROUND_TAGS or tag == "header" and outer != ARTICLE:
         return AROUND
-    if attributes:
-        if HIDDEN.search(attributes):
-            return AROUND
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-        words = {*names.split(), *re.split(r"[\s_-]+", names)}
-        if words & AROUND_WORDS and tag not in ("body", "html", *ARTICLE_TAGS):
-            return AROUND
-        if words & ARTICLE_WORDS:
-            return ARTICLE
-    return ARTICLE if tag in ARTICLE_TAGS else outer
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes or ""):
+        found.setdefault(name.lower(), "".join(values))
+    if "hidden" in found or found.get("aria-hidden", "").lower() == "true" or NOT_SHOWN.search(found.get("style", "")):
+        return AROUND
+    names = " ".join(found.get(name, "") for name in ("class", "id", "role")).lower()
+    words = {*names.split(), *re.split(r"[\s_-]+", names)}
+    if outer == NAMED_AROUND and (tag not in ARTICLE_TAGS or words & AROUND_WORDS):
+        return outer  # a comment may be an article element, too
+    if words & AROUND_WORDS and tag not in ("body", "html", *ARTICLE_TAGS):
+        return NAMED_AROUND
+    return ARTICLE if tag in ARTICLE_TAGS or words & ARTICLE_WORDS else outer
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -147,7 +151,7 @@ def features(words: np.ndarray, linked: np.ndarray, place: np.ndarray) -> np.nda
     density = linked / np.maximum(words, 1)
     before, after = slice(0, len(words)), slice(2, None)
     w, d = np.pad(words, 1).astype(float), np.pad(density, 1)
-    return np.stack([w[before], d[before], words, density, w[after], d[after], place == ARTICLE, place == AROUND], axis=1)
+    return np.stack([w[before], d[before], words, density, w[after], d[after], place == ARTICLE, place >= AROUND], axis=1)
 
 
 def labelled_blocks(table: str = LABELLED_PAGES) -> tuple[np.ndarray, np.ndarray]:
