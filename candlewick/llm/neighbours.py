@@ -31,6 +31,8 @@ REACH = 0.1
 # Vectors that scales and range limits are learned from, chosen by hash. All vectors are indexed.
 SAMPLE = 20_000
 QUERIES_AT_ONCE = 64
+# Queries that one task compares with a range, about.
+QUERY_BLOCK = 8192
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -152,19 +154,25 @@ def nearest_neighbours(
     non-finite numbers, take no part. Vectors are compared only with those of
     their own length. A repeated vector is compared once per distinct id that can still be a
     result. An empty table gives no rows.
+
+    Queries are dealt over blocks of bounded size, and every block visits the
+    ranges by itself, so no task's queries and results grow with the table.
     """
     data, asked = _usable(vectors, vec_id, vector), _usable(queries, vec_id, vector)
     n = data.count()
+    blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     ranges = max(RANGES, math.ceil(n / RANGE_ROWS))
     orderings = fit_orderings(data, n, ranges, curves, seed)
     window = math.ceil(reach * ranges)
 
     at = F.posexplode("places").alias("curve", "range")
     placed = candidates(data, k).withColumn("places", _places(orderings, curves)).select("id", "v", at)
+    placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     around = F.sequence(F.greatest(F.col("range") - window, F.lit(0)), F.least(F.col("range") + window, F.lit(ranges - 1)))
     spread = asked.withColumn("places", _places(orderings, curves)).select("id", "v", at)
-    spread = spread.select("id", "v", "curve", F.explode(around).alias("range"))
-    group = ["length", "curve", "range"]
+    block = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)).cast("int")
+    spread = spread.select("id", "v", "curve", F.explode(around).alias("range"), block.alias("block"))
+    group = ["length", "curve", "range", "block"]
     found = (
         placed.withColumn("length", F.size("v")).groupBy(*group)
         .cogroup(spread.withColumn("length", F.size("v")).groupBy(*group))

@@ -117,6 +117,27 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_search_queries_in_blocks(spark, monkeypatch):
+    table, _ = vectors(spark)
+    whole = sorted(map(tuple, neighbours.nearest_neighbours(table, table).collect()))
+    sizes = spark.sparkContext.accumulator(0)
+    search = neighbours._nearest
+
+    def counted(k):
+        own = search(k)
+
+        def run(data, queries):
+            sizes.add(int(queries.num_rows > 150))
+            return own(data, queries)
+
+        return run
+
+    monkeypatch.setattr(neighbours, "_nearest", counted)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 200, raising=False)
+    assert sorted(map(tuple, neighbours.nearest_neighbours(table, table).collect())) == whole
+    assert sizes.value == 0
+
+
 def test_top_products_equal_all_products(spark):
     table, usable = vectors(spark, seed=2)
     whole = table.filter(neighbours.is_finite(F.col("embedding"))).select("vec_id", F.transform("embedding", lambda x: F.floor(x * 64)).alias("v"))
