@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, html_text, language, mixing, neighbours, secrets, sharding, simhash, topk, toxicity
+from candlewick.llm import bpe, html_text, language, mixing, neighbours, secrets, sharding, simhash, topk, toxicity, tree_bpe
 from candlewick.llm.frames import is_held_out, learned_from, with_fields
 from candlewick.sources.tables import read_table
 
@@ -22,6 +22,7 @@ SHARDS = 16
 TOXICITY_FOLDS = (5, 0)
 LANGUAGE_FOLDS = (3, 1)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
 
 
 def rank_file(folder: str | None = None) -> bytes:
@@ -53,6 +54,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the ids and of the text they decode to, with the vocabulary of word ends."""
+    codec = spark.sparkContext.broadcast(tree_bpe.read_codec(os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)))
+    tokens = tree_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), codec)
+    return tokens.select(
+        "doc_id", "n_tokens", F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(tree_bpe.decoded(codec), 256).alias("decoded_sha256"),
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document; shards differ by one row at most."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
