@@ -31,6 +31,9 @@ WORD_END = "</w>"
 LEAF = 32
 WINDOW = 4
 
+# Different words that a worker remembers from earlier batches.
+REMEMBERED_WORDS = 300_000
+
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -76,6 +79,8 @@ class WordCodec:
         self.merged = np.array([ids[a + b] for a, b in merges])
         self.parts = {ids[a + b]: (ids[a], ids[b]) for a, b in reversed(merges)}
         self.split = regex.compile(SPLIT_PATTERN).findall
+        self.known = pa.array([], pa.string())
+        self.known_ids = pa.array([], pa.list_(pa.int32()))
 
     def __reduce__(self) -> tuple:
         return WordCodec, (self.source,)
@@ -187,6 +192,16 @@ class WordCodec:
         lists = _lists(tokens, counts)
         return lists.take(pa.array(np.argsort(np.argsort(long, kind="stable")))) if long.any() else lists
 
+    def _remembered(self, pieces: pa.StringArray) -> pa.ListArray:
+        """:meth:`encode_pieces`, but only for pieces that no earlier batch had."""
+        place = pc.index_in(pieces, value_set=self.known)
+        new = pieces.filter(place.is_null())
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known, self.known_ids, new = pieces[:0], self.known_ids[:0], pieces
+        self.known_ids = pa.concat_arrays([self.known_ids, self.encode_pieces(new)])
+        self.known = pa.concat_arrays([self.known, new])
+        return self.known_ids.take(pc.index_in(pieces, value_set=self.known))
+
     def _normal(self, text: str) -> str:
         """Composed and in lower case, letter by letter: a final sigma is no exception."""
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
@@ -204,9 +219,9 @@ class WordCodec:
         split = pc.ascii_split_whitespace(prepared)
         words = split.flatten().dictionary_encode()
         names = {f"ID{i}": i for i in self.special.values()}
-        parts = [[w] if w in names else self.split(w) for w in words.dictionary.to_pylist()]
+        parts = [[w] if w.isalpha() or w in names else self.split(w) for w in words.dictionary.to_pylist()]
         part = pa.array([p for own in parts for p in own], pa.string()).dictionary_encode()
-        by_part = self.encode_pieces(part.dictionary)
+        by_part = self._remembered(part.dictionary)
         for name, i in names.items():
             if (at := part.dictionary.index(name).as_py()) >= 0:
                 by_part = pa.concat_arrays([by_part[:at], pa.array([[i]], by_part.type), by_part[at + 1 :]])
