@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Milliseconds of the years 1 to 9999, which is what a timestamp can hold.
+EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
 # Added to the mean loss so that a window without losses does not divide by zero.
 RSI_EPSILON = 1e-10
 
@@ -36,9 +39,13 @@ def parse_decimal(text: Column | str) -> Column:
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds as a UTC wall-clock TIMESTAMP_NTZ, independent of the session zone."""
+    """Epoch milliseconds as a UTC wall-clock TIMESTAMP_NTZ, independent of the session zone.
+
+    Null where the year would lie outside 1 to 9999.
+    """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", _col(ms), epoch)
+    valid = F.when(_col(ms).between(*EPOCH_MS_RANGE), _col(ms))
+    return F.timestamp_add("MILLISECOND", valid, epoch)
 
 
 def volume_delta(volume: Column | str = "volume", taker_buy: Column | str = "taker_buy_base") -> Column:

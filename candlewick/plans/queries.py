@@ -24,7 +24,7 @@ from candlewick.plans import training as train_plan
 from candlewick.schemas import BAR_SCHEMA, feature_schema
 from candlewick.session import scratch_root
 from candlewick.sources import archives as arc
-from candlewick.sources.storage import read_by_symbol, write_table
+from candlewick.sources.storage import read_by_symbol, saved
 from candlewick.sources.tables import read_table
 from candlewick.streaming import live
 
@@ -65,6 +65,7 @@ def _scan(spark: SparkSession, folder: str):
 
 def _status(spark: SparkSession, folder: str):
     manifest, archives, scan = _scan(spark, folder)
+    scan = saved(scan, "lines")
     return ing.archive_status(manifest, archives.select("path", "modification_time"), scan), scan
 
 
@@ -95,7 +96,7 @@ def archive_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_months(spark: SparkSession, folder: str) -> DataFrame:
-    return _months(spark, folder).drop("interval")
+    return _months(spark, folder)
 
 
 def duplicate_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +131,7 @@ def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Holes in each symbol's bars, and whether unusable archives explain them."""
     root = scratch_root(spark, "history")
     bars = ingest_history(spark, folder, root)
-    return coverage.bar_gaps(bars, spark.read.parquet(history.HistoryTables(root).status))
+    return coverage.bar_gaps(bars, history.read_status(spark, history.HistoryTables(root)))
 
 
 def _extended(spark: SparkSession, folder: str, archived: DataFrame) -> DataFrame:
@@ -323,10 +324,8 @@ def signal_returns(spark: SparkSession, folder: str) -> DataFrame:
     tables, fitted = _fitted_history(spark, folder, list(range(fold_ops.FOLDS)))
     features = read_by_symbol(spark, tables.features, feature_schema())
     trades = evaluation.predicted_trades(train_plan.read_predictions(spark, fitted), features)
-    root = scratch_root(spark, "trades")
-    write_table(trades, f"{root}/predicted")
-    trades = spark.read.parquet(f"{root}/predicted")
-    write_table(evaluation.signalled_trades(trades), f"{root}/signalled")
+    trades = saved(trades, "trades")
+    saved(evaluation.signalled_trades(trades), "signalled-trades")
     return evaluation.signal_returns(trades)
 
 

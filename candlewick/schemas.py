@@ -46,6 +46,30 @@ BAR_SCHEMA = T.StructType(
     ]
 )
 
+# One row per requested month. With the file's length and modification time, it also tells what has been loaded.
+STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("interval", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("n_lines", T.LongType()),
+        T.StructField("modification_time", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+    ]
+)
+
+COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("n_bars", T.LongType()),
+        T.StructField("first_bar", T.TimestampNTZType()),
+        T.StructField("last_bar", T.TimestampNTZType()),
+    ]
+)
+
 INDICATOR_COLUMNS = [
     "volume_delta",
     "feature_cvd",

@@ -9,6 +9,8 @@ listing ``(path, modification_time, length, content)``, as produced by
 from __future__ import annotations
 
 import io
+import itertools
+import lzma
 import struct
 import sys
 import zipfile
@@ -36,8 +38,15 @@ SCAN_SCHEMA = "path string, line_no bigint, line string"
 # Lines handed to Spark per Arrow batch while unzipping one archive.
 SCAN_BATCH_LINES = 65_536
 
-# What reading bytes that are not a whole, plain ZIP raises. Anything else, such as a lack of memory, fails the task.
-BAD_ZIP = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, struct.error)
+# Bytes decompressed at once while an archive is tested.
+CHUNK_BYTES = 1 << 20
+
+# What reading bytes that are not a whole, plain ZIP raises: damaged structures and sizes, unknown methods, a
+# password. Anything else, such as a lack of memory, fails the task.
+BAD_ZIP = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImplementedError, struct.error,
+    ValueError, RuntimeError, OSError,
+)
 
 
 def archive_manifest(
@@ -85,42 +94,34 @@ def requested_archives(archives: DataFrame, manifest: DataFrame) -> DataFrame:
     return join_small(archives, manifest, on="path", how="inner")
 
 
-def _first_member_lines(content: bytes) -> list[str] | None:
-    """Lines of the first member of a ZIP, or None when the bytes are not a
-    readable ZIP with at least one member."""
+def _is_readable(content: bytes) -> bool:
+    """Whether the bytes are a ZIP whose first member can be read to its end."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = archive.infolist()
-            if not members:
-                return None
-            data = archive.read(members[0])
-    except BAD_ZIP:
-        return None
-    if not data:
-        return []
-    text = data.decode("utf-8", errors="replace")
-    lines = text.split("\n")
-    if text.endswith("\n"):
-        lines.pop()
-    return [line[:-1] if line.endswith("\r") else line for line in lines]
+        with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(archive.infolist()[0]) as member:
+            while member.read(CHUNK_BYTES):
+                pass
+    except (*BAD_ZIP, IndexError):
+        return False
+    return True
+
+
+def _first_member_lines(content: bytes) -> Iterator[str]:
+    """Lines of the first member of a readable ZIP, decompressed as they are taken."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(archive.infolist()[0]) as member:
+        for line in io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="\n"):
+            yield line.removesuffix("\n").removesuffix("\r")
 
 
 def _unzip(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            lines = _first_member_lines(bytes(content))
-            if lines is None:
+            if not _is_readable(content):
                 yield pd.DataFrame({"path": [path], "line_no": [0], "line": [None]})
                 continue
-            for start in range(0, len(lines), SCAN_BATCH_LINES):
-                chunk = lines[start : start + SCAN_BATCH_LINES]
-                yield pd.DataFrame(
-                    {
-                        "path": [path] * len(chunk),
-                        "line_no": range(start + 1, start + 1 + len(chunk)),
-                        "line": chunk,
-                    }
-                )
+            start = 1
+            for chunk in itertools.batched(_first_member_lines(content), SCAN_BATCH_LINES):
+                yield pd.DataFrame({"path": path, "line_no": range(start, start + len(chunk)), "line": chunk})
+                start += len(chunk)
 
 
 # Executors unzip with the functions above; ship them by value so workers
@@ -134,7 +135,9 @@ def scan_zipped_klines(archives: DataFrame) -> DataFrame:
     Lines are numbered from 1 in file order, without their LF or CRLF ending;
     a final line ending starts no extra line and an empty member gives no
     rows. A file that is not a readable ZIP gives one row with line_no 0 and a
-    null line. Unzipping runs on the executors, one archive at a time.
+    null line. Unzipping runs on the executors, one archive at a time and a
+    bounded piece at a time; an archive is first read through, so that a
+    damaged end leaves no lines behind.
     """
     return archives.select("path", "content").mapInPandas(_unzip, SCAN_SCHEMA)
 

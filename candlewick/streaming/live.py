@@ -23,6 +23,7 @@ from candlewick.functions.columns import DECIMAL_PATTERN, epoch_ms_to_timestamp
 from candlewick.operators.joins import join_small
 from candlewick.schemas import BAR_COLUMNS, LIVE_FIELDS
 from candlewick.sources.archives import MAX_EPOCH_MS
+from candlewick.sources.storage import hadoop_path
 
 # Message key of each live field: close, high, low, open, volume, taker-buy volume.
 LIVE_KEYS = {"close": "c", "high": "h", "low": "l", "open": "o", "vol": "v", "tbb": "V"}
@@ -71,9 +72,9 @@ def stream_subscribe(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Frames whose JSON holds a string ``s`` equal to a watched symbol, ignoring case."""
     v = _json()
     tagged = messages.withColumn(
-        "_s", F.when(_type_of(v, "$.s") == "STRING", F.upper(F.try_variant_get(v, "$.s", "string")))
+        "_s", F.when(_type_of(v, "$.s") == "STRING", F.lower(F.try_variant_get(v, "$.s", "string")))
     )
-    watched = watched_symbols(watchlist).withColumnRenamed("symbol", "_s")
+    watched = watchlist.select(F.lower("symbol").alias("_s")).distinct()
     selected = join_small(tagged.filter(F.col("_s").isNotNull()), watched, "_s", "left_semi")
     return distinct_frames(selected.select("seq", "received_at", "value"))
 
@@ -111,7 +112,7 @@ def _closed_frames(messages: DataFrame, **extra: Column) -> DataFrame:
     closed = frames.select(
         "seq",
         F.when(_type_of(v, "$.s") == "STRING", F.try_variant_get(v, "$.s", "string")).alias("symbol"),
-        F.when(_long_field(v, "$.k.t").isNotNull(), epoch_ms_to_timestamp(_long_field(v, "$.k.t"))).alias("open_time"),
+        epoch_ms_to_timestamp(_long_field(v, "$.k.t")).alias("open_time"),
         (_is_object(v, "$") & _is_object(v, "$.k")
          & (_type_of(v, "$.k.x") == "BOOLEAN")
          & F.coalesce(F.try_variant_get(v, "$.k.x", "boolean"), F.lit(False))).alias("_closed"),
@@ -218,7 +219,7 @@ def start_live_snapshot(
         watchlist_snapshot(static_watch, batch).write.parquet(path)
         published.append(path)
         while len(published) > KEPT_SNAPSHOTS:
-            fs, old = _hadoop_path(spark, published.pop(0))
+            fs, old = hadoop_path(spark, published.pop(0))
             fs.delete(old, True)
 
     writer = (
@@ -230,14 +231,9 @@ def start_live_snapshot(
     return writer.start()
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
-
-
 def read_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
     """The newest snapshot that was written completely."""
-    fs, done = _hadoop_path(spark, f"{sink_path}/*/_SUCCESS")
+    fs, done = hadoop_path(spark, f"{sink_path}/*/_SUCCESS")
     complete = [status.getPath().getParent().toString() for status in fs.globStatus(done) or []]
     if not complete:
         raise FileNotFoundError(f"no complete snapshot under {sink_path}")

@@ -33,7 +33,9 @@ WITH {_FRAMES},
 candles AS (
     SELECT seq,
            CASE WHEN json_type(v, '$.s') = 'VARCHAR' THEN json_extract_string(v, '$.s') END AS symbol,
-           make_timestamp(CAST(json_extract(v, '$.k.t') AS BIGINT) * 1000) AS open_time,
+           CASE WHEN json_type(v, '$.k.t') IN ('BIGINT', 'UBIGINT')
+                 AND CAST(json_extract(v, '$.k.t') AS HUGEINT) BETWEEN -62135596800000 AND 253402300799999
+                THEN make_timestamp(CAST(json_extract(v, '$.k.t') AS BIGINT) * 1000) END AS open_time,
            {_num('$.k.c')} AS close, {_num('$.k.h')} AS high, {_num('$.k.l')} AS low,
            {_num('$.k.o')} AS open, {_num('$.k.v')} AS vol, {_num('$.k.V')} AS tbb,
            json_type(v) = 'OBJECT' AND json_type(v, '$.k') = 'OBJECT'
