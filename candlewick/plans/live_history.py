@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.operators.indicators import feature_table
-from candlewick.plans.training import MODEL_SCHEMA, TrainingTables, forest_from_rows
+from candlewick.operators.folds import FOLDS
+from candlewick.plans.training import MODEL_SCHEMA, forest_from_rows
 from candlewick.schemas import BAR_COLUMNS, BAR_SCHEMA, MODEL_FEATURES
 from candlewick.sources.storage import read_by_symbol, write_by_symbol
 
@@ -34,17 +35,18 @@ def extend_history(spark: SparkSession, archived: DataFrame, live: DataFrame, pa
     return read_by_symbol(spark, path, EXTENDED_SCHEMA)
 
 
-def score_live_bars(spark: SparkSession, extended: DataFrame, tables: TrainingTables) -> DataFrame:
+def score_live_bars(spark: SparkSession, extended: DataFrame, models: str) -> DataFrame:
     """Features of every live bar on top of its symbol's history, with the class
-    that the symbol's saved model predicts. Symbols without a model give no rows.
+    that the last-fold model stored at ``models`` predicts. Symbols without a
+    model give no rows.
 
     Rows are scored by symbol and month, so a long live series fills no single task.
     """
     live = extended.filter(F.col("source") == "live").select("symbol", "timestamp")
     features = feature_table(extended).join(live, ["symbol", "timestamp"], "left_semi").select(*SCORED_COLUMNS)
     month = F.date_format("timestamp", "yyyy-MM").alias("month")
-    models = spark.read.schema(MODEL_SCHEMA).parquet(tables.models)
-    needed = models.join(live.select("symbol", month).distinct(), "symbol")
+    last = read_by_symbol(spark, models, MODEL_SCHEMA).filter(F.col("fold") == FOLDS - 1)
+    needed = last.join(live.select("symbol", month).distinct(), "symbol")
 
     def score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or trees.empty:

@@ -282,16 +282,16 @@ def live_candle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # --- classifiers ---------------------------------------------------------------------
 
 
-def _walk_forward(spark: SparkSession, folder: str, folds: list[int] | None = None):
+def _walk_forward(spark: SparkSession, folder: str, models: str | None = None, folds: list[int] | None = None):
     training = fold_ops.training_rows(_label_job(spark, folder))
     if folds is not None:
         training = training.filter(F.col("fold").isin(folds))
-    root = scratch_root(spark, "training")
-    return train_plan.run_walk_forward(spark, training, root)
+    return train_plan.run_walk_forward(spark, training, scratch_root(spark, "training"), models)
 
 
-def walk_forward_validation(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _walk_forward(spark, folder)
+def walk_forward_validation(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Accuracy of every fold. ``models`` is a folder of stored models to use and add to."""
+    tables = _walk_forward(spark, folder, models)
     training = spark.read.schema(train_plan.TRAINING_SCHEMA).parquet(tables.rows)
     return train_plan.fold_accuracy(train_plan.read_predictions(spark, tables), training)
 
@@ -329,11 +329,14 @@ def signal_returns(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.signal_returns(trades)
 
 
-def live_feature_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Live bars scored with each symbol's saved last-fold model."""
-    tables, fitted = _fitted_history(spark, folder, [fold_ops.FOLDS - 1])
-    extended = _extended(spark, folder, read_by_symbol(spark, tables.bars, BAR_SCHEMA))
-    return live_history.score_live_bars(spark, extended, fitted)
+def live_feature_scoring(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Live bars scored with each symbol's last-fold model: those stored in ``models``, or else fitted first."""
+    if models is None:
+        tables, fitted = _fitted_history(spark, folder, [fold_ops.FOLDS - 1])
+        archived, models = read_by_symbol(spark, tables.bars, BAR_SCHEMA), fitted.models
+    else:
+        archived = ingest_history(spark, folder)
+    return live_history.score_live_bars(spark, _extended(spark, folder, archived), models)
 
 
 def _final_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,7 @@ def test_live_bars_are_scored_with_the_saved_model(spark):
     fitted = [("A", START + dt.timedelta(minutes=i), 3, "train" if i < 60 else "test", *[rnd.gauss(0, 9) for _ in range(3)], i % 3) for i in range(80)]
     schema = "symbol string, timestamp timestamp_ntz, fold int, role string, " + ", ".join(f"{c} double" for c in MODEL_FEATURES) + ", label int"
     tables = train_plan.run_walk_forward(spark, spark.createDataFrame(fitted, schema), scratch_root(spark, "score-test"), rounds=5)
-    got = live_history.score_live_bars(spark, extended, tables).toPandas()
+    got = live_history.score_live_bars(spark, extended, tables.models).toPandas()
     assert set(got["symbol"]) == {"A"} and len(got) == 80
     model = train_plan.load_final_model(spark, tables, "A")
     assert got["prediction"].tolist() == model.predict(got[MODEL_FEATURES].to_numpy(float)).tolist()

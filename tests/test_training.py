@@ -15,6 +15,7 @@ from candlewick.operators.boosting import fit_forest
 from candlewick.plans import training as train_plan
 from candlewick.schemas import MODEL_FEATURES
 from candlewick.session import scratch_root
+from candlewick.sources.storage import current_version
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def rows(spark):
 
 def test_walk_forward_learns_and_reloads(spark, rows):
     root = scratch_root(spark, "training-test")
-    tables = train_plan.run_walk_forward(spark, rows, root, last_fold=1)
+    tables = train_plan.run_walk_forward(spark, rows, root)
     preds = train_plan.read_predictions(spark, tables)
     stored = spark.read.schema(train_plan.TRAINING_SCHEMA).parquet(tables.rows)
     scores = train_plan.fold_accuracy(preds, stored).toPandas()
@@ -51,7 +52,26 @@ def test_walk_forward_learns_and_reloads(spark, rows):
     again = model.predict(test[MODEL_FEATURES].to_numpy(float)).tolist()
     assert again == preds.filter(F.col("fold") == 1).orderBy("timestamp").toPandas()["prediction"].tolist()
     report = train_plan.reload_check(spark, tables, stored).toPandas()
-    assert report[["n_test", "n_same", "n_train"]].values.tolist() == [[60, 60, 180]]
+    assert report[["n_test", "n_same", "n_train"]].values.tolist() == [[60, 60, 180]] * 2
+
+
+def test_only_models_of_changed_rows_are_fitted(spark, rows):
+    root, models = scratch_root(spark, "models-test"), scratch_root(spark, "models")
+
+    def run(name, training, **settings):
+        tables = train_plan.run_walk_forward(spark, training, f"{root}/{name}", models, rounds=5, **settings)
+        predictions = train_plan.read_predictions(spark, tables).orderBy("fold", "timestamp").toPandas()
+        return current_version(spark, models), predictions["prediction"].tolist()
+
+    first = run("first", rows)
+    assert run("again", rows) == first
+    changed = F.when((F.col("fold") == 1) & (F.col("role") == "train"), (F.col("label") + 1) % 3).otherwise(F.col("label"))
+    (number, version), predictions = run("changed", rows.withColumn("label", changed.cast("int")))
+    assert number == first[0][0] + 1 and sorted(run["current"] for run in version.values()) == [
+        ["symbol=SEPUSDT/fold=0"], ["symbol=SEPUSDT/fold=1"]
+    ]
+    assert predictions[:60] == first[1][:60] and predictions[60:] != first[1][60:]
+    assert run("fewer", rows, max_train_rows=30)[0][0] == number + 1
 
 
 def test_one_class_is_always_predicted():
