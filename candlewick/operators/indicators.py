@@ -127,12 +127,6 @@ def drop_warmup(rows: DataFrame) -> DataFrame:
     return rows.filter(keep)
 
 
-def feature_rows(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, span: float = EMA_SPAN) -> DataFrame:
-    """Feature rows with the internal ``_bucket`` column kept for the next stage."""
-    rows = drop_warmup(indicator_rows(bars.select(*BAR_COLUMNS), layout, span))
-    return rows.select(*FEATURE_COLUMNS, "_bucket")
-
-
 def feature_table(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, span: float = EMA_SPAN) -> DataFrame:
     """The 20-column feature table: bars plus indicators, warm-up rows dropped."""
-    return feature_rows(bars, layout, span).select(*FEATURE_COLUMNS)
+    return drop_warmup(indicator_rows(bars.select(*BAR_COLUMNS), layout, span)).select(*FEATURE_COLUMNS)

@@ -26,7 +26,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.joins import join_small
+
 DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 # Rows of a sub-block in the exponential-mean scan; q^-B must stay far from overflow.
 EMA_MAX_BLOCK = 1024
@@ -36,25 +39,30 @@ EMA_MAX_BLOCK = 1024
 class SeriesLayout:
     """How a keyed, ordered series is cut into buckets.
 
-    ``bucket_ms`` is the time span of one bucket; 30 days hold at most 8,640
-    five-minute bars. ``partitions`` is the number of hash partitions; by
-    default the session's ``spark.sql.shuffle.partitions``.
+    ``bucket_ms`` is the longest time span of a bucket; 30 days hold at most
+    8,640 five-minute bars. A series with so many rows that such a span would
+    hold more than ``bucket_rows`` gets shorter buckets. ``partitions`` is the
+    number of hash partitions; by default the session's
+    ``spark.sql.shuffle.partitions``, or one per ``bucket_rows`` if that is more.
     """
 
     key: str = "symbol"
     order: str = "timestamp"
     bucket_ms: int = 30 * DAY_MS
     partitions: int | None = None
+    bucket_rows: int = 100_000
 
-    def bucket(self) -> Column:
-        width = int(self.bucket_ms) * 1000
-        micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{self.order}`)"
-        return F.expr(f"({micros} - pmod({micros}, {width}L)) div {width}L")
+    def bucket(self, width_ms: Column | int) -> Column:
+        """The number of a row's bucket, where buckets of its series span ``width_ms``."""
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        width = (F.lit(width_ms) if isinstance(width_ms, int) else width_ms) * F.lit(1000).cast("long")
+        micros = F.timestamp_diff("MICROSECOND", epoch, F.col(self.order))
+        return F.floor((micros - F.pmod(micros, width)) / width).cast("long")
 
-    def num_partitions(self, df: DataFrame) -> int:
+    def num_partitions(self, df: DataFrame, rows: int = 0) -> int:
         if self.partitions:
             return int(self.partitions)
-        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // self.bucket_rows))
 
 
 DEFAULT_LAYOUT = SeriesLayout()
@@ -62,16 +70,23 @@ DEFAULT_LAYOUT = SeriesLayout()
 INTERNAL = ["_bucket", "_pos", "_n", "_off", "_cnt", "_halo"]
 
 
-def cluster(df: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Tag rows with their bucket and hash-partition by ``(key, bucket)``.
+def with_buckets(df: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> tuple[DataFrame, int]:
+    """``df`` with ``_bucket``, and the number of partitions that suits it.
 
-    A frame that already carries ``_bucket`` is assumed to be partitioned
-    this way by an earlier step and is returned unchanged.
+    Rows are counted per series and hour. The fullest hour of a series sets how
+    long its buckets may be, so that none holds many more than ``bucket_rows``.
     """
-    if "_bucket" in df.columns:
-        return df
-    n = layout.num_partitions(df)
-    return df.withColumn("_bucket", layout.bucket()).repartition(n, layout.key, "_bucket")
+    hour = layout.bucket(HOUR_MS).alias("_hour")
+    hours = df.groupBy(layout.key, hour).agg(F.count(F.lit(1)).alias("_rows"))
+    width = F.floor(F.lit(float(HOUR_MS) * layout.bucket_rows) / F.max("_rows")).cast("long")
+    series = hours.groupBy(layout.key).agg(F.sum("_rows").alias("_rows"), F.greatest(width, F.lit(1)).alias("_width"))
+    rows, narrowest = series.agg(F.sum("_rows"), F.min("_width")).first()
+    partitions = layout.num_partitions(df, rows or 0)
+    if narrowest is None or narrowest >= layout.bucket_ms:
+        return df.withColumn("_bucket", layout.bucket(layout.bucket_ms)), partitions
+    dense = series.filter(F.col("_width") < layout.bucket_ms).select(layout.key, "_width")
+    own = F.coalesce("_width", F.lit(layout.bucket_ms).cast("long"))
+    return join_small(df, dense, layout.key, "left").withColumn("_bucket", layout.bucket(own)).drop("_width"), partitions
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -155,9 +170,9 @@ def number_rows(
     :func:`drop_halo`.
     """
     key = layout.key
-    tagged = df if "_bucket" in df.columns else df.withColumn("_bucket", layout.bucket())
+    tagged, partitions = with_buckets(df, layout)
     stats = _bucket_table(tagged, layout, before, after)
-    df = cluster(tagged, layout)
+    df = tagged.repartition(partitions, key, "_bucket")
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(layout.order)
     rows = df.withColumn("_rn", F.row_number().over(in_bucket))
     rows = rows.join(stats, [key, "_bucket"])
@@ -198,7 +213,7 @@ def number_rows(
         .withColumn("_bucket", F.col("_t.b"))
         .drop("_t", *neighbour_cols)
         .withColumn("_halo", F.lit(True))
-        .repartition(layout.num_partitions(df), key, "_bucket")
+        .repartition(partitions, key, "_bucket")
     )
     main = rows.drop(*neighbour_cols).withColumn("_halo", F.lit(False))
     return main.unionByName(halo)
@@ -260,6 +275,7 @@ def add_ema(
     out: str,
     span: float = 200,
     layout: SeriesLayout = DEFAULT_LAYOUT,
+    weight: str | None = None,
 ) -> DataFrame:
     """Bias-adjusted exponential mean by row position.
 
@@ -272,6 +288,9 @@ def add_ema(
     the point where q^d underflows to zero in double precision are exactly
     zero, so the bucket carry only looks that far back.
 
+    ``weight`` names a column for the divisor, which a later continuation of the
+    series needs.
+
     Expects numbered rows without halo rows.
     """
     key = layout.key
@@ -362,4 +381,5 @@ def add_ema(
     result = rows.join(ends, [key, "_bucket"]).withColumn(
         out, F.when(den > 0, num / den)
     )
+    result = result.withColumn(weight, den) if weight else result
     return result.drop("_sb", "_kk", "_C", "_Zp")

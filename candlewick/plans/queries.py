@@ -19,7 +19,7 @@ from candlewick.operators import indicators as ind
 from candlewick.operators import ingest as ing
 from candlewick.operators import labels as lab
 from candlewick.operators import reports
-from candlewick.plans import history, live_history
+from candlewick.plans import history, live_history, live_labels
 from candlewick.plans import training as train_plan
 from candlewick.schemas import BAR_SCHEMA, feature_schema
 from candlewick.session import scratch_root
@@ -144,6 +144,13 @@ def extend_history_live(spark: SparkSession, folder: str) -> DataFrame:
     return _extended(spark, folder, ingest_history(spark, folder))
 
 
+def update_labels(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Labels brought up to date with the live bars. ``root`` is the folder of an earlier run, if any."""
+    live_part = live.live_bars(_messages(spark, folder), _requests(spark, folder))
+    root = root or scratch_root(spark, "live-labels")
+    return live_labels.update_labels(spark, _requests(spark, folder), _archives(spark, folder), live_part, root)
+
+
 # --- indicators on every bar ----------------------------------------------------
 
 

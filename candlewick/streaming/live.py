@@ -14,23 +14,29 @@ holding a decimal number.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.functions.columns import DECIMAL_PATTERN, epoch_ms_to_timestamp
 from candlewick.operators.joins import join_small
 from candlewick.schemas import BAR_COLUMNS, LIVE_FIELDS
 from candlewick.sources.archives import MAX_EPOCH_MS
-from candlewick.sources.storage import hadoop_path
+from candlewick.sources.storage import current_version, read_by_symbol, write_partitions
 
 # Message key of each live field: close, high, low, open, volume, taker-buy volume.
 LIVE_KEYS = {"close": "c", "high": "h", "low": "l", "open": "o", "vol": "v", "tbb": "V"}
 
 
-# Snapshots of one run that stay readable; a reader may still hold an older one.
-KEPT_SNAPSHOTS = 5
+# Micro-batches after which the snapshot's changes are put together again.
+COMPACT_AFTER = 50
+
+# The snapshot is kept as changes: those of a micro-batch replace only themselves, a compacted one replaces all.
+CHANGE_PARTS = ("log", "batch")
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("seq", T.LongType())]
+    + [T.StructField(name, T.DoubleType()) for name in LIVE_FIELDS]
+)
 
 
 def _json(value: str = "value") -> Column:
@@ -187,6 +193,19 @@ def _counting_frames(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
     return join_small(candles, watched, "_u", "left_semi").drop("_u")
 
 
+def _latest_changes(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The last recorded candle of every symbol in the snapshot."""
+    changes = read_by_symbol(spark, sink_path, CHANGE_SCHEMA)
+    row = F.struct("seq", *LIVE_FIELDS)
+    latest = changes.groupBy("symbol").agg(F.max_by(row, F.coalesce("seq", F.lit(-1))).alias("_c"))
+    return latest.select("symbol", "_c.*")
+
+
+def _record(changes: DataFrame, sink_path: str, batch: int, compact: bool = False) -> None:
+    rows = changes.select(*CHANGE_SCHEMA.fieldNames(), F.lit("changes").alias("log"), F.lit(batch).alias("batch"))
+    write_partitions(rows.coalesce(1), sink_path, CHANGE_PARTS, whole_symbols=compact)
+
+
 def start_live_snapshot(
     spark: SparkSession,
     messages: DataFrame,
@@ -194,50 +213,44 @@ def start_live_snapshot(
     sink_path: str,
     checkpoint_path: str,
     trigger: dict | None = None,
+    compact_after: int = COMPACT_AFTER,
 ):
     """Start the streaming job that keeps the latest closed candle of every
-    watched symbol and publishes the snapshot after each micro-batch.
+    watched symbol in a snapshot under ``sink_path``.
 
     ``messages`` is a streaming DataFrame of landed frames. Per-symbol state
     (the highest-seq closed candle) lives in the checkpoint, so a stopped job
     restarts where it left off and ends with the same snapshot as one
     uninterrupted run; the maximum by seq does not depend on the order or
-    grouping of micro-batches. After each batch the full snapshot (watchlist
-    outer-joined with the state) is written to a new folder under
-    ``sink_path``; :func:`read_snapshot` takes the newest complete one, so a
-    snapshot can be read at any moment. Only this run's own older folders are removed. Copies of
-    a seq are not dropped first: they carry the same candle, so the maximum
-    by seq is the same, and no deduplication state is kept.
+    grouping of micro-batches. Each batch writes only the symbols whose candle
+    has changed, in one step, so :func:`read_snapshot` works at any moment and a
+    repeated batch replaces its first attempt. Copies of a seq are not dropped
+    first: they carry the same candle.
     """
-    latest = latest_candle(_counting_frames(messages, watchlist))
-    static_watch = watchlist
-
-    published: list[str] = []
+    empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in CHANGE_SCHEMA.fields[1:]]
+    silent = watched_symbols(watchlist).join(_latest_changes(spark, sink_path), "symbol", "left_anti")
+    _record(silent.select("symbol", *empty), sink_path, -1)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{sink_path}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        watchlist_snapshot(static_watch, batch).write.parquet(path)
-        published.append(path)
-        while len(published) > KEPT_SNAPSHOTS:
-            fs, old = hadoop_path(spark, published.pop(0))
-            fs.delete(old, True)
+        known = _latest_changes(spark, sink_path).select("symbol", "seq")
+        _record(batch.join(known, ["symbol", "seq"], "left_anti"), sink_path, batch_id)
+        if len(current_version(spark, sink_path)[1]) > compact_after:
+            _record(_latest_changes(spark, sink_path), sink_path, batch_id, compact=True)
 
     writer = (
-        latest.writeStream.outputMode("complete")
+        latest_candle(_counting_frames(messages, watchlist))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
     )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_snapshot(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The newest snapshot that was written completely."""
-    fs, done = hadoop_path(spark, f"{sink_path}/*/_SUCCESS")
-    complete = [status.getPath().getParent().toString() for status in fs.globStatus(done) or []]
-    if not complete:
-        raise FileNotFoundError(f"no complete snapshot under {sink_path}")
-    return spark.read.parquet(max(complete)).select("symbol", *LIVE_FIELDS)
+    """Every watched symbol with its latest closed candle, null until the first one."""
+    if not current_version(spark, sink_path)[0]:
+        raise FileNotFoundError(f"no snapshot under {sink_path}")
+    return _latest_changes(spark, sink_path).select("symbol", *LIVE_FIELDS)
 
 
 def land_in_seq_order(messages: DataFrame, path: str, ranges: int) -> None:

@@ -4,10 +4,12 @@ stream across a stop and restart."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.plans import queries as q
 from candlewick.session import scratch_root
 from candlewick.sources import archives_sql
+from candlewick.sources.storage import current_version
 from candlewick.sources.tables import read_table
 from candlewick.streaming import live, live_sql
 from tests.compare import assert_same, duck
@@ -62,7 +64,7 @@ def test_snapshot_survives_a_restart(spark, odd_dir):
         query.stop()
 
     run(f"{root}/a", f"{root}/a-ck", {"processingTime": "0 seconds"}, batches=2)
-    partial = live.read_snapshot(spark, f"{root}/a").count()
+    partial = live.read_snapshot(spark, f"{root}/a").filter("close is not null").count()
     run(f"{root}/a", f"{root}/a-ck", {"availableNow": True})
     run(f"{root}/b", f"{root}/b-ck", {"availableNow": True})
     restarted = live.read_snapshot(spark, f"{root}/a").toPandas()
@@ -108,3 +110,43 @@ def test_late_frames_reach_the_stream(spark):
     got = live.distinct_frames(spark.read.parquet(f"{root}/out"))
     assert sorted(r["seq"] for r in got.collect()) == [2, 10, 11]
     assert sorted(map(str, got.collect())) == sorted(map(str, live.stream_subscribe(landed, watchlist).collect()))
+
+
+def candle(seq: int, symbol: str, open_ms: int = 1_741_000_000_000, close: str = "1.5") -> tuple[int, str]:
+    """A made-up frame of a closed candle."""
+    return seq, f'{{"s":"{symbol}","k":{{"t":{open_ms},"x":true,"c":"{close}","h":"2","l":"1","o":"1","v":"3","V":"2"}}}}'
+
+
+def test_a_batch_writes_changed_symbols_only(spark):
+    """The second file repeats one symbol's candle and holds an older one of another; only C changes."""
+    root = scratch_root(spark, "live-changes")
+    files = [[candle(10, "A"), candle(11, "B"), candle(12, "C")], [candle(10, "A"), candle(5, "B", close="9"), candle(13, "C", close="4")], [candle(14, "A")]]
+    for rows in files:
+        landed = spark.createDataFrame(rows, "seq long, value string").selectExpr("seq", "timestamp'2025-03-03' received_at", "value")
+        landed.coalesce(1).write.mode("append").parquet(f"{root}/landed")
+    watchlist = spark.createDataFrame([("a",), ("b",), ("c",), ("quiet",)], "symbol string")
+
+    def run(sink: str, **options) -> dict:
+        stream = live.message_stream(spark, f"{root}/landed", landed.schema, 1)
+        live.start_live_snapshot(spark, stream, watchlist, f"{root}/{sink}", f"{root}/{sink}-ck", **options).awaitTermination()
+        return {r["symbol"]: r["close"] for r in live.read_snapshot(spark, f"{root}/{sink}").collect()}
+
+    snapshot = run("plain")
+    assert snapshot == {"A": 1.5, "B": 1.5, "C": 4.0, "QUIET": None}
+    changes = spark.read.parquet(f"{root}/plain/data").groupBy("batch").agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
+    assert {r["batch"]: r["symbols"] for r in changes.collect()} == {-1: ["A", "B", "C", "QUIET"], 0: ["A", "B", "C"], 1: ["C"], 2: ["A"]}
+    assert run("compacted", compact_after=1) == snapshot
+    assert len(current_version(spark, f"{root}/compacted")[1]) == 1
+
+
+def test_an_impossible_candle_time_stops_nothing(spark):
+    """Made-up frames, one with a time no clock can show."""
+    frames = spark.createDataFrame([candle(1, "A"), candle(2, "B", 4 * 10**18)], "seq long, value string")
+    got = {r["symbol"]: r for r in live.closed_candles(frames).collect()}
+    assert got["B"]["open_time"] is None and got["B"]["close"] == 1.5 and got["A"]["open_time"].year == 2025
+
+
+def test_symbols_are_compared_in_lower_case(spark):
+    frames = spark.createDataFrame([candle(1, "SS1"), candle(2, "aA")], "seq long, value string").withColumn("received_at", F.lit(None))
+    watchlist = spark.createDataFrame([("ß1",), ("Aa",)], "symbol string")
+    assert [r["seq"] for r in live.stream_subscribe(frames, watchlist).collect()] == [2]

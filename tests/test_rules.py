@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import folds as fold_ops
 from candlewick.operators import indicators as ind
 from candlewick.operators import labels as lab
-from candlewick.operators.series import DAY_MS, SeriesLayout
+from candlewick.operators.series import DAY_MS, SeriesLayout, number_rows
 from candlewick.schemas import BAR_SCHEMA
 from tests import brute
 from tests.compare import assert_same
@@ -119,6 +119,19 @@ def test_layout_does_not_change_results(bars):
     assert_same(fine, coarse, KEY, rtol=1e-12, atol=1e-9)
 
 
+def test_dense_series_get_short_buckets(spark, bars):
+    """A made-up series of one-second bars beside the five-minute ones."""
+    start = dt.datetime(2024, 3, 1)
+    rows = [("SECUSDT", start + dt.timedelta(seconds=i), *[50.0 + (i * i) % 17] * 4, i % 7 + 0.5, i % 5, i % 3 + 0.25) for i in range(6000)]
+    mixed = bars.union(spark.createDataFrame(rows, BAR_SCHEMA))
+    small = SeriesLayout(bucket_rows=500, partitions=5)
+    counts = number_rows(mixed, small).groupBy("symbol", "_bucket").count().groupBy("symbol").agg(F.max("count"), F.count("*"))
+    counts = {r[0]: r[1:] for r in counts.collect()}
+    assert counts["SECUSDT"][0] <= 500 and counts["AAAUSDT"][1] <= 2
+    got = lab.triple_barrier_labels(ind.feature_table(mixed, small), small).toPandas()
+    assert_same(got, lab.triple_barrier_labels(ind.feature_table(mixed)).toPandas(), KEY, rtol=1e-12, atol=1e-8)
+
+
 def test_input_order_and_partitioning_do_not_change_results(bars):
     shuffled = bars.repartition(7).orderBy(F.rand(3))
     base = lab.triple_barrier_labels(ind.feature_table(bars, HOURLY), HOURLY).toPandas()
