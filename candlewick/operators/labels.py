@@ -114,3 +114,22 @@ def barrier_outcomes(features: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT)
         "touch_offset",
         "target",
     )
+
+
+def label_uniqueness(outcomes: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, longest: int = SLOW_HORIZON) -> DataFrame:
+    """How little each label overlaps its neighbours, as a training weight.
+
+    A label that isn't censored spans the rows after its own up to the first
+    touch or the horizon. ``uniqueness`` is the mean, over these rows, of one
+    divided by the number of labels whose span holds the row.
+    """
+    span = F.when(~F.col("censored"), F.coalesce("touch_offset", "horizon"))
+    rows = number_rows(outcomes.withColumn("span_bars", span.cast("int")), layout, before=longest, after=longest)
+    w = row_window(layout)
+    earlier = F.collect_list(F.struct("_pos", "span_bars")).over(w.rowsBetween(-longest, -1))
+    rows = rows.withColumn("_overlap", F.size(F.filter(earlier, lambda label: label["_pos"] + label["span_bars"] >= F.col("_pos"))))
+    rows = rows.withColumn("_ahead", F.collect_list("_overlap").over(w.rowsBetween(1, longest)))
+    shares = F.transform(F.slice("_ahead", 1, F.col("span_bars")), lambda n: 1.0 / n)
+    mean = F.aggregate(shares, F.lit(0.0), lambda total, x: total + x) / F.col("span_bars")
+    labels = drop_halo(rows).filter(F.col("span_bars").isNotNull())
+    return labels.select("symbol", "timestamp", "span_bars", "target", mean.alias("uniqueness"))

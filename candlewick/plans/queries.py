@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import coverage, evaluation
+from candlewick.operators import coverage, evaluation, markets
 from candlewick.operators import folds as fold_ops
 from candlewick.operators import indicators as ind
 from candlewick.operators import ingest as ing
@@ -26,7 +26,7 @@ from candlewick.session import scratch_root
 from candlewick.sources import archives as arc
 from candlewick.sources.storage import read_by_symbol, saved
 from candlewick.sources.tables import read_table
-from candlewick.streaming import live
+from candlewick.streaming import health, live
 
 # The range of labels_in_range: the third quarter of 2024, UTC wall time.
 RANGE_START = dt.datetime(2024, 7, 1)
@@ -134,6 +134,16 @@ def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.bar_gaps(bars, history.read_status(spark, history.HistoryTables(root)))
 
 
+def coarser_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter-hourly, hourly, four-hour and daily bars."""
+    return markets.coarser_bars(_bars(spark, folder))
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike the returns of every pair of symbols are."""
+    return markets.return_correlations(_bars(spark, folder))
+
+
 def _extended(spark: SparkSession, folder: str, archived: DataFrame) -> DataFrame:
     live_part = live.live_bars(_messages(spark, folder), _requests(spark, folder))
     return live_history.extend_history(spark, archived, live_part, scratch_root(spark, "extended-bars"))
@@ -216,6 +226,11 @@ def barrier_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return lab.barrier_outcomes(_feature_job(spark, folder))
 
 
+def label_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Training weights: how little each label overlaps its neighbours."""
+    return lab.label_uniqueness(lab.barrier_outcomes(_feature_job(spark, folder)))
+
+
 def horizon_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.horizon_label_counts(lab.barrier_outcomes(_feature_job(spark, folder)))
 
@@ -271,14 +286,25 @@ def watchlist_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return live.watchlist_snapshot(_watchlist(spark, folder), live.latest_candle(live.closed_candles(messages, dedupe=False)))
 
 
+def _replayed(messages: DataFrame, root: str) -> DataFrame:
+    """The landed messages as a file stream in seq order, one seq range per micro-batch."""
+    live.land_in_seq_order(messages, f"{root}/landed", REPLAY_RANGES)
+    files_per_batch = max(1, messages.rdd.getNumPartitions() // REPLAY_RANGES)
+    return live.message_stream(messages.sparkSession, f"{root}/landed", messages.schema, files_per_batch)
+
+
+def live_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost and late candles per watched symbol and hour, after the whole stream."""
+    root, watchlist = scratch_root(spark, "feed"), _watchlist(spark, folder)
+    health.start_feed_watch(_replayed(_messages(spark, folder), root), watchlist, f"{root}/candles", f"{root}/checkpoint").awaitTermination()
+    return health.read_feed_health(spark, f"{root}/candles", watchlist)
+
+
 def live_candle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the landed messages in seq order as a file stream, one seq range
     per micro-batch, and return the snapshot after the last batch."""
     root = scratch_root(spark, "live")
-    messages = _messages(spark, folder)
-    live.land_in_seq_order(messages, f"{root}/landed", REPLAY_RANGES)
-    files_per_batch = max(1, messages.rdd.getNumPartitions() // REPLAY_RANGES)
-    stream = live.message_stream(spark, f"{root}/landed", messages.schema, files_per_batch)
+    stream = _replayed(_messages(spark, folder), root)
     query = live.start_live_snapshot(
         spark, stream, _watchlist(spark, folder), f"{root}/snapshot", f"{root}/checkpoint"
     )

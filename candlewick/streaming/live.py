@@ -143,17 +143,23 @@ def closed_candles(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return distinct_frames(kept) if dedupe else kept
 
 
-def live_bars(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Closed candles of the requested (symbol, interval) pairs as bars, one per
-    symbol and time: the one received last. Case matters, and a candle whose
-    open time isn't in epoch milliseconds is left out."""
+def candle_frames(messages: DataFrame) -> DataFrame:
+    """:func:`closed_candles` with copies, and with ``interval``, ``open_ms``, ``number_of_trades`` and ``received_at``."""
     v = F.col("_v")
-    frames = _closed_frames(
+    return _closed_frames(
         messages,
         interval=F.when(_type_of(v, "$.k.i") == "STRING", F.try_variant_get(v, "$.k.i", "string")),
         open_ms=_long_field(v, "$.k.t"),
         number_of_trades=_long_field(v, "$.k.n").try_cast("int"),
-    ).filter(F.col("open_ms") < MAX_EPOCH_MS)
+        received_at=F.col("received_at"),
+    )
+
+
+def live_bars(messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Closed candles of the requested (symbol, interval) pairs as bars, one per
+    symbol and time: the one received last. Case matters, and a candle whose
+    open time isn't in epoch milliseconds is left out."""
+    frames = candle_frames(messages).filter(F.col("open_ms") < MAX_EPOCH_MS)
     wanted = join_small(frames, requests.select("symbol", "interval").distinct(), ["symbol", "interval"], "left_semi")
     values = wanted.select(
         "seq", "symbol", F.col("open_time").alias("timestamp"),
@@ -266,7 +272,7 @@ def land_in_seq_order(messages: DataFrame, path: str, ranges: int) -> None:
     needs none of this.
     """
     ranges = max(1, int(ranges))
-    cuts = sorted(set(messages.approxQuantile("seq", [i / ranges for i in range(1, ranges)], 0.001)))
+    cuts = sorted(set(messages.approxQuantile("seq", [i / ranges for i in range(1, ranges)], 0.001))) if ranges > 1 else []
     edges = [None, *cuts, None]
     for lo, hi in zip(edges, edges[1:]):
         part = messages

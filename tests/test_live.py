@@ -3,6 +3,9 @@ stream across a stop and restart."""
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from candlewick.session import scratch_root
 from candlewick.sources import archives_sql
 from candlewick.sources.storage import current_version
 from candlewick.sources.tables import read_table
-from candlewick.streaming import live, live_sql
+from candlewick.streaming import health, live, live_sql
 from tests.compare import assert_same, duck
 
 LIVE_TABLES = ["kline_messages", "watchlist"]
@@ -150,3 +153,43 @@ def test_symbols_are_compared_in_lower_case(spark):
     frames = spark.createDataFrame([candle(1, "SS1"), candle(2, "aA")], "seq long, value string").withColumn("received_at", F.lit(None))
     watchlist = spark.createDataFrame([("ß1",), ("Aa",)], "symbol string")
     assert [r["seq"] for r in live.stream_subscribe(frames, watchlist).collect()] == [2]
+
+
+def slow_health(messages: pd.DataFrame, watchlist: pd.DataFrame) -> pd.DataFrame:
+    """Hours of watched symbols, frame by frame."""
+    watched = {s.upper() for s in watchlist["symbol"]}
+    first: dict[tuple[str, int], pd.Timestamp] = {}
+    for at, text in zip(messages["received_at"], messages["value"]):
+        try:
+            frame = json.loads(text)
+            k, symbol = frame["k"], frame["s"]
+            numbers = [float(k[c]) for c in "chlovV" if isinstance(k[c], str)]
+        except (TypeError, ValueError, KeyError):
+            continue
+        t = k.get("t")
+        if k.get("x") is True and len(numbers) == 6 and k.get("i") == "5m" and isinstance(t, int) and t % 300_000 == 0 and 0 <= t < 10**13:
+            if symbol.upper() in watched:
+                key = (symbol.upper(), t)
+                first[key] = min(first.get(key, at), at)
+    due = pd.Series(sorted({t for _, t in first})).groupby(lambda i: sorted({t for _, t in first})[i] // 3_600_000).size()
+    rows = []
+    for symbol in watched:
+        for hour, n in due.items():
+            delays = [(at.tz_localize(None) - pd.Timestamp(t + 300_000, unit="ms")).total_seconds() for (s, t), at in first.items() if s == symbol and t // 3_600_000 == hour]
+            rows.append((symbol, pd.Timestamp(hour * 3_600_000, unit="ms"), n, len(delays), n - len(delays), max(delays, default=None)))
+    return pd.DataFrame(rows, columns=["symbol", "hour", "n_due", "n_received", "n_missing", "max_delay_seconds"])
+
+
+def test_feed_health_across_a_restart(spark, table_dir):
+    want = slow_health(*(pd.read_parquet(f"{table_dir}/{name}.parquet") for name in LIVE_TABLES))
+    assert_same(q.live_feed_health(spark, table_dir).toPandas(), want, ["symbol", "hour"])
+
+    root, (messages, watchlist) = scratch_root(spark, "health"), (read_table(spark, table_dir, name) for name in LIVE_TABLES)
+    live.land_in_seq_order(messages.filter("seq % 3 = 0"), f"{root}/landed", 2)
+    for later in ("seq % 3 = 1", "seq % 3 = 2"):
+        stream = live.message_stream(spark, f"{root}/landed", messages.schema, 1)
+        health.start_feed_watch(stream, watchlist, f"{root}/candles", f"{root}/checkpoint").awaitTermination()
+        live.land_in_seq_order(messages.filter(later), f"{root}/landed", 1)
+    stream = live.message_stream(spark, f"{root}/landed", messages.schema, 1)
+    health.start_feed_watch(stream, watchlist, f"{root}/candles", f"{root}/checkpoint").awaitTermination()
+    assert_same(health.read_feed_health(spark, f"{root}/candles", watchlist).toPandas(), want, ["symbol", "hour"])
