@@ -1,9 +1,9 @@
 """Main text of web pages from flat text blocks and a small decision tree.
 
-A page is cut into text blocks at its block-level tags. Each block is described
-by its word count and link density, those of the blocks before and after it, and
-the kind of container it stands in; a tree learned from a small labelled table
-tells article text from everything around it.
+A page is cut into text blocks at its block-level tags, and blocks in containers
+that surely hold no article text go. Each block left is described by its word
+count and link density and those of the blocks before and after it; a tree
+learned from a small labelled table tells article text from the rest.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements whose whole content is never page text.
-SILENT = "script|style|head|title|noscript|template|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
+SILENT = "script|style|title|noscript|template|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
 MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     rf"|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
@@ -48,21 +48,24 @@ NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 # NAMED_AROUND: around the article by its names alone, which may only describe the page's layout.
 PLAIN, ARTICLE, AROUND, NAMED_AROUND = 0, 1, 2, 3
 
-# Labelled blocks, page by page in page order: container (a: article, p: plain,
-# x: menu, advert, comments and the like), words, linked words, and + for main text.
+# Labelled blocks, page by page in page order: words, linked words, and + for main text. Menus and the
+# like are here where their containers don't tell; so are short notices before and after them.
 LABELLED_PAGES = """
-x6,6- x8,0- a9,0+ a60,0+ a120,3+ a8,0+ a45,0+ x12,2-
-x12,12- a5,0+ a14,0+ a3,0+ a210,4+ a2,0+ x20,20- x6,1-
-x4,4- x30,0- a11,0+ a35,2+ x40,1- x55,0- x9,3-
-x3,3- a1,0+ a7,0+ a4,4+ a90,10+ x200,2- x8,0-
-p3,3- p4,4- p5,5- p9,0+ p80,2+ p64,0+ p12,0+ p95,5+ p6,6- p7,5- p4,1-
-p12,12- p7,0+ p40,1+ p33,0+ p150,12+ p25,24- p18,18- p5,2-
-p2,2- p2,2- p2,2- p10,0+ p52,0+ p5,0+ p70,3+ p3,3- p4,4- p10,4-
-p20,20- p15,0+ p28,0+ p110,0+ p9,8- p9,9- p8,3-
-p6,5- p300,6+ p14,14- p5,3-
-x15,15- p8,0+ p45,0+ p38,2+ x25,0- x70,0- x5,5-
-x10,0- p6,0+ p20,0+ p16,1+ p75,0+ x16,0- x3,1-
-a12,0+ a18,18+ a26,1+ x14,14- x90,0-
+9,0+ 60,0+ 120,3+ 8,0+ 45,0+
+5,0+ 14,0+ 3,0+ 210,4+ 2,0+
+7,0+ 7,0+ 25,0+ 25,0+ 3,0+ 90,0+ 1,0+ 2,0+ 4,0+
+1,0+ 7,0+ 90,10+ 4,0+ 30,9+
+1,0+
+12,0+
+4,0+ 3,0+
+3,3- 4,4- 5,5- 9,0+ 80,2+ 64,0+ 12,0+ 95,5+ 6,6- 7,5- 4,0-
+12,12- 7,0+ 40,1+ 33,0+ 150,12+ 25,24- 18,18- 5,0-
+3,0- 2,2- 2,2- 10,0+ 52,0+ 5,0+ 70,30+ 3,3- 4,4- 10,0-
+6,0- 20,20- 15,0+ 28,0+ 110,0+ 9,8- 9,9- 8,0-
+4,0- 6,5- 300,6+ 14,14- 5,0-
+2,2- 1,1- 3,0+ 45,12+ 60,0+ 38,15+ 2,2- 3,0- 2,2-
+5,0- 3,3- 8,0+ 33,0+ 1,1- 7,0-
+2,2- 6,0+ 20,8+ 75,0+ 16,0+ 3,3- 1,1-
 """
 
 
@@ -145,27 +148,34 @@ def text_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def features(words: np.ndarray, linked: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """One row per block: word count and link density of the block before, the
-    block and the one after, then whether it stands in an article or around one."""
+def features(words: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """One row per block: word count and link density of the block before, the block and the one after."""
     density = linked / np.maximum(words, 1)
-    before, after = slice(0, len(words)), slice(2, None)
     w, d = np.pad(words, 1).astype(float), np.pad(density, 1)
-    return np.stack([w[before], d[before], words, density, w[after], d[after], place == ARTICLE, place >= AROUND], axis=1)
+    return np.stack([w[:-2], d[:-2], words, density, w[2:], d[2:]], axis=1)
 
 
 def labelled_blocks(table: str = LABELLED_PAGES) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels (1: main text) of a table of labelled pages."""
     rows, labels = [], []
     for line in table.split("\n"):
-        blocks = [re.fullmatch(r"([apx])(\d+),(\d+)([+-])", block).groups() for block in line.split()]
+        blocks = [re.fullmatch(r"(\d+),(\d+)([+-])", block).groups() for block in line.split()]
         if blocks:
-            place = np.array(["pax".index(p) for p, *_ in blocks])
-            rows.append(features(np.array([int(w) for _, w, _, _ in blocks]), np.array([int(n) for _, _, n, _ in blocks]), place))
+            rows.append(features(np.array([int(w) for w, _, _ in blocks]), np.array([int(n) for _, n, _ in blocks])))
             labels += [sign == "+" for *_, sign in blocks]
     return np.concatenate(rows), np.array(labels, dtype=int)
 
 
+def candidate_blocks(blocks: list[Block]) -> list[Block]:
+    """Blocks without those in containers that hold menus, notices, comments and the like.
+
+    Where an article's container holds most of the words left, what lies outside goes as well.
+    """
+    left = [block for block in blocks if block.place in (PLAIN, ARTICLE)]
+    inside = [block for block in left if block.place == ARTICLE]
+    return inside if 2 * sum(b.words for b in inside) >= sum(b.words for b in left) else left
+
+
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | int:
     """A decision tree by Gini impurity: ``(feature, limit, below, above)`` or a label."""
     majority = int(2 * y.sum() >= len(y))
@@ -196,11 +206,10 @@ def classify(tree: tuple | int, x: np.ndarray) -> np.ndarray:
 
 def main_text(page: str, tree: tuple | int) -> str:
     """The page's article text, blocks joined by one space; empty if there is none."""
-    blocks = text_blocks(page)
+    blocks = candidate_blocks(text_blocks(page))
     if not blocks:
         return ""
-    _, words, linked, place = (np.array(column) for column in zip(*blocks))
-    main = classify(tree, features(words, linked, place))
+    main = classify(tree, features(np.array([b.words for b in blocks]), np.array([b.linked for b in blocks])))
     return " ".join(block.text for block, keep in zip(blocks, main) if keep)
 
 
