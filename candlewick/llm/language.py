@@ -147,20 +147,31 @@ def _duels(languages: list[str]) -> list[tuple[str, str, str, str, int]]:
     return rows
 
 
+def sampled_texts(labelled: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """A share of each language's different texts, chosen by hash; copies count once.
+
+    Each task keeps one copy before the shuffle, so a text with many of them loads nobody.
+    """
+    spark = labelled.sparkSession
+    chances = F.broadcast(spark.createDataFrame(list(shares.items()), "lang string, share double"))
+    chosen = labelled.join(chances, "lang").filter(hash_unit(F.lit("sample"), F.col("text")) < F.col("share"))
+    return chosen.groupBy("lang", F.xxhash64("text").alias("_text")).agg(F.first("text").alias("text")).drop("_text")
+
+
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from about ``per_language`` documents of each language in ``docs``.
+    """Learn from about ``per_language`` different texts of each language in ``docs``.
 
     Rows without a language are left out. Each pair of classes is learned by
     a task of its own from its bounded sample.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(F.col("lang").isNotNull())
     # One row per language.
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
+    counts = {row["lang"]: max(1, row["texts"]) for row in labelled.groupBy("lang").agg(texts).collect()}
     duels = _duels(list(counts))
     if not duels:
         return LanguageModel([], list(counts))
     spark = docs.sparkSession
-    shares = spark.createDataFrame([(c, per_language / n) for c, n in counts.items()], "lang string, share double")
     sides = spark.createDataFrame(duels, "level string, positive string, negative string, lang string, side int")
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +186,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per_l
         weights, bias = fit_machine(x, rows["side"].to_numpy())
         return pd.DataFrame([(*key, weights.tolist(), bias)], columns=["level", "positive", "negative", "weights", "bias"])
 
-    chosen = labelled.join(F.broadcast(shares), "lang").filter(hash_unit(F.lit("sample"), F.col("text")) < F.col("share"))
+    chosen = sampled_texts(labelled, {code: per_language / n for code, n in counts.items()})
     machines = (
         chosen.select("text", "lang").mapInArrow(described, "lang string, x binary").dropna().join(F.broadcast(sides), "lang")
         .groupBy("level", "positive", "negative")
