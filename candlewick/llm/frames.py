@@ -18,14 +18,32 @@ def without(df: DataFrame, names: list[str]) -> list[Column]:
     return [F.col(f"`{c}`") for c in df.columns if c.lower() not in taken]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or what it takes to tell it from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def set_aside(df: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` without columns of these names, which an operator needs for itself.
+
+    Such columns are renamed; the second value names them back at the end.
+    """
+    moved = {c: unused_name(df, f"{c}_own") for c in df.columns if c.lower() in names}
+    return df.withColumnsRenamed(moved), {new: old for old, new in moved.items()}
+
+
 def with_fields(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
     """``df`` plus the fields ``names`` of the struct column ``result``.
 
     A column of ``df`` that already has one of these names is replaced.
     """
     kept = without(df, names)
-    made = df.select(*kept, result.alias("_made"))
-    return made.select(*kept, *[F.col(f"_made.{name}").alias(name) for name in names])
+    holder = unused_name(df, "_made")
+    made = df.select(*kept, result.alias(holder))
+    return made.select(*kept, *[F.col(f"{holder}.{name}").alias(name) for name in names])
 
 
 def saved(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.frames import hash_unit, saved, without
+from candlewick.llm.frames import hash_unit, saved, set_aside, without
 from candlewick.operators.joins import join_small
 
 # A rate above this is drawn as a sum of equal Poisson parts, each at most this
@@ -96,6 +96,7 @@ def mix_sources(
     copies are spread by hash before they are sorted, so a source holding most
     rows does not load one task.
     """
+    docs, own_names = set_aside(docs, ["_source", "_rate", "_parts", "_reached", "_copies"])
     sizes = saved(source_sizes(docs, text, source))
     weights = tempered_weights(sizes, power) if weights is None else weights
     rates = saved(_with_distribution(repetition_rates(sizes, weights, total)))
@@ -113,4 +114,4 @@ def mix_sources(
         .filter(F.col("_copies") > 0)
         .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"), F.col("_rate").alias("rate"))
     )
-    return copies.orderBy(F.xxhash64(*key, F.col("copy"), F.lit("order")))
+    return copies.orderBy(F.xxhash64(*key, F.col("copy"), F.lit("order"))).withColumnsRenamed(own_names)

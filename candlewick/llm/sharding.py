@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from candlewick.llm.frames import without
+from candlewick.llm.frames import set_aside, without
 
 ROUNDS = 8
 # Numbers outside the range are fewer than one per row of the digit grid. With up to
@@ -82,11 +82,13 @@ def shard_rows(df: DataFrame, shards: int, seed: int = 17) -> DataFrame:
     (repeated rows get places of their own); an empty table gives no rows.
     Columns named ``shard``, ``slot`` or ``row`` are replaced.
     """
-    df = df.select(*without(df, ["shard", "slot", "row"]))
+    df, own_names = set_aside(
+        df.select(*without(df, ["shard", "slot", "row"])), ["_block", "_copies", "_total", "_offset", "_end", "_place"]
+    )
     n = df.count()
     place = numbered_rows(df, n).withColumn("_place", permuted(F.col("row"), n, seed))
     return place.select(
         *df.columns,
         F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
         F.floor(F.col("_place") / shards).cast("long").alias("slot"),
-    )
+    ).withColumnsRenamed(own_names)

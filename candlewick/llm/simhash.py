@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
-from candlewick.llm.frames import saved, without
+from candlewick.llm.frames import saved, set_aside, without
 
 # Bits by which linked fingerprints may differ: with two halves, one of them
 # differs in at most one bit, which one wildcard covers.
@@ -199,10 +199,11 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     is found by partial aggregation, so a group of any size loads no single
     task, and only the documents that stay are compared as whole rows.
     """
+    docs, own_names = set_aside(docs, ["_h1", "_h2"])
     digests = [F.xxhash64(*docs.columns).alias("_h1"), F.xxhash64(F.lit("second"), *docs.columns).alias("_h2")]
     prints = docs.select(F.col(doc_id).alias("id"), fingerprint_column(text, shingle).alias("fp"), *digests)
     best = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "_h1", "_h2")).alias("first")
     groups = _groups(saved(prints.groupBy("fp").agg(best)))
     kept = saved(groups.groupBy("group").agg(F.min("first").alias("first")).select("first._h1", "first._h2"))
     stay = docs.select("*", *digests).join(kept, ["_h1", "_h2"], "left_semi")
-    return stay.dropDuplicates(["_h1", "_h2"]).select(*without(docs, []))
+    return stay.dropDuplicates(["_h1", "_h2"]).select(*without(docs, [])).withColumnsRenamed(own_names)
