@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over terms found almost only in toxic
-documents: words and their first letters, so that unseen endings still match.
-The nearest examples by exact cosine vote, each with its similarity as weight,
-and are returned as evidence. How many votes and mentions make a document toxic
-is learned from the examples, as clean texts may hold such a term by chance.
+Examples and documents are TF-IDF vectors over telling terms (words, and their
+first letters, so that unseen endings still match) and one more term that all
+other words share. A text that holds a telling term by chance thus stays closest
+to clean examples. The nearest examples by exact cosine vote, the nearer the more,
+and are returned as evidence. What the votes are worth is learned from the
+examples, each judged by the others.
 """
 
 from __future__ import annotations
@@ -37,8 +38,12 @@ BLOCK = 64
 NEIGHBOURS = 15
 # Words whose terms a worker remembers.
 KNOWN_WORDS = 150_000
-# Strength of the penalty on the weights of votes and mentions, and on the constant.
-PENALTY = np.array([1e-3, 1.0, 1.0, 1.0])
+# The term that all words without a telling one share. Every text has it, so its inverse document frequency is 1.
+REST = ""
+# Strength of the penalty on the constant and on the weights of toxic and clean votes.
+PENALTY = np.array([1e-3, 0.1, 0.1])
+# A vote weighs one divided by its distance (1 - cosine) and this.
+NO_DISTANCE = 0.04
 
 
 def word_terms(word: str) -> list[str]:
@@ -47,11 +52,16 @@ def word_terms(word: str) -> list[str]:
 
 
 class Vocabulary:
-    """Selected terms with their inverse document frequencies; turns texts into unit vectors."""
+    """Telling terms with their inverse document frequencies; turns texts into unit vectors.
+
+    Term 0 is the one that all other words share.
+    """
 
     def __init__(self, idf: dict[str, float]) -> None:
+        idf = {REST: 1.0} | idf
         self.terms = {term: i for i, term in enumerate(sorted(idf))}
-        self.idf = np.array([idf[term] for term in sorted(idf)])
+        # A word and its beginnings together weigh as much as one term.
+        self.idf = np.array([idf[term] / (math.sqrt(1 + len(PREFIXES)) if term else 1) for term in sorted(idf)])
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _of(self, word: str) -> tuple[int, ...]:
@@ -61,10 +71,10 @@ class Vocabulary:
         self.known[word] = found
         return found
 
-    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
-        """Term numbers, ascending, weights of length one together, and how many words hold a term."""
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers, ascending, and weights of length one together; nothing for a text without words."""
         counts: Counter = Counter()
-        mentions = 0
+        others = 0
         known, new = self.known, self._of
         for word in WORD.findall(text):
             found = known.get(word)
@@ -72,10 +82,13 @@ class Vocabulary:
                 found = new(word)
             if found:
                 counts.update(found)
-                mentions += 1
+            else:
+                others += 1
+        if others:
+            counts[0] = others
         terms = np.array(sorted(counts), dtype=np.int64)
         weights = np.array([1 + math.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
-        return terms, weights / (np.linalg.norm(weights) or 1.0), mentions
+        return terms, weights / (np.linalg.norm(weights) or 1.0)
 
 
 class BlockMaxIndex:
@@ -142,39 +155,48 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def is_plain(terms: np.ndarray) -> bool:
+    """Whether a text has words, but no telling term. All such texts have one and the same vector."""
+    return len(terms) == 1 and terms[0] == 0
+
+
 class ToxicityModel:
     """Labelled examples behind a block-max index, and what their votes are worth.
 
-    ``examples`` holds id, label, terms, weights and mentions of those with known
-    terms; ``plain`` counts the clean and the toxic ones without any.
+    ``examples`` holds id, label, terms and weights. ``plain`` counts the clean and
+    the toxic ones without a telling term. These are all equally near to any text,
+    so only those with the smallest ids need to be among the examples.
     """
 
     def __init__(
-        self, vocabulary: Vocabulary, examples: list[tuple[int, int, np.ndarray, np.ndarray, int]], plain: tuple[int, int]
+        self, vocabulary: Vocabulary, examples: list[tuple[int, int, np.ndarray, np.ndarray]], plain: tuple[int, int]
     ) -> None:
         self.vocabulary, self.base = vocabulary, (plain[1] + 0.5) / (sum(plain) + 1)
         self.ids = [doc_id for doc_id, *_ in examples]
         self.toxic = [toxic for _, toxic, *_ in examples]
-        self.index = BlockMaxIndex([(terms, weights) for *_, terms, weights, _ in examples], len(vocabulary.terms))
+        self.index = BlockMaxIndex([(terms, weights) for *_, terms, weights in examples], len(vocabulary.terms))
+        self.plain_near = self.index.nearest(np.zeros(1, dtype=np.int64), np.ones(1), NEIGHBOURS)
+        rows, labels, counts = [self._signs(self.plain_near)] * 2, [0, 1], [*plain]
         # Each example is judged by the others, as a new document would be.
-        rows = [[1.0, 0.0, 0.0, 0.0]] * 2
-        for own, (*_, terms, weights, mentions) in enumerate(examples):
-            near = [(s, i) for s, i in self.index.nearest(terms, weights, NEIGHBOURS + 1) if i != own]
-            rows.append(self._signs(near[:NEIGHBOURS], mentions))
-        counts = np.array([*plain, *[1] * len(examples)], dtype=float)
-        self.worth = fit_logistic(np.array(rows), np.array([0, 1, *self.toxic], dtype=float), counts)
-
-    def _signs(self, near: list[tuple[float, int]], mentions: int) -> list[float]:
-        toxic = sum(s for s, i in near if self.toxic[i])
-        return [1.0, toxic, sum(s for s, _ in near) - toxic, math.log1p(mentions)]
+        for own, (_, toxic, terms, weights) in enumerate(examples):
+            if not is_plain(terms):
+                near = [(s, i) for s, i in self.index.nearest(terms, weights, NEIGHBOURS + 1) if i != own]
+                rows.append(self._signs(near[:NEIGHBOURS]))
+                labels.append(toxic)
+                counts.append(1)
+        self.worth = fit_logistic(np.array(rows), np.array(labels, dtype=float), np.array(counts, dtype=float))
+
+    def _signs(self, near: list[tuple[float, int]]) -> list[float]:
+        votes = [0.0, 0.0]
+        for similarity, i in near:
+            votes[self.toxic[i]] += 1 / (NO_DISTANCE + 1 - similarity)
+        return [1.0, math.log1p(votes[1]), math.log1p(votes[0])]
 
     def score(self, text: str) -> tuple[float, list[tuple[float, int]]]:
         """How likely the text is toxic, 0 to 1, and the examples that voted."""
-        terms, weights, mentions = self.vocabulary.vector(text)
-        near = self.index.nearest(terms, weights, NEIGHBOURS) if len(terms) else []
-        if not near:
-            return self.base, near
-        return float(_logistic(np.dot(self._signs(near, mentions), self.worth))), near
+        terms, weights = self.vocabulary.vector(text)
+        near = self.plain_near if is_plain(terms) else self.index.nearest(terms, weights, NEIGHBOURS)
+        return (float(_logistic(np.dot(self._signs(near), self.worth))) if near else self.base), near
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,21 +252,22 @@ def _indexed(sample: DataFrame, vocabulary: Vocabulary) -> ToxicityModel:
             made = [vocabulary.vector(t or "") for t in batch.column("text").to_pylist()]
             columns = [batch.column("id"), batch.column("toxic").cast(pa.int32())]
             columns += [pa.array([m[i].tolist() for m in made], pa.list_(kind)) for i, kind in enumerate((pa.int64(), pa.float64()))]
-            columns.append(pa.array([mentions for *_, mentions in made], pa.int64()))
-            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "terms", "weights", "mentions"])
-
-    rows = sample.mapInArrow(vectors, "id long, toxic int, terms array<long>, weights array<double>, mentions long")
-    plain = rows.filter(F.size("terms") == 0).agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    found = rows.filter(F.size("terms") > 0).orderBy("id").collect()
-    examples = [(r["id"], r["toxic"], np.array(r["terms"]), np.array(r["weights"]), r["mentions"]) for r in found]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "terms", "weights"])
+
+    rows = sample.mapInArrow(vectors, "id long, toxic int, terms array<long>, weights array<double>")
+    telling = F.exists("terms", lambda term: term > 0)
+    plain = rows.filter(~telling).agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    first = rows.filter(~telling & (F.size("terms") > 0)).orderBy("id").limit(NEIGHBOURS)
+    found = sorted(rows.filter(telling).union(first).collect(), key=lambda r: r["id"])
+    examples = [(r["id"], r["toxic"], np.array(r["terms"]), np.array(r["weights"])) for r in found]
     return ToxicityModel(vocabulary, examples, (plain[0] - plain[1], plain[1]))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
     """A struct column: ``score`` (0 to 1) and ``evidence``, the examples that voted.
 
-    Whole texts are scored. A null or empty text, or one without any known
-    term, has no evidence and gets the base rate of such examples.
+    Whole texts are scored. A null text or one without words has no evidence and
+    gets the base rate of examples without a telling term.
     """
     send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
