@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +97,50 @@ def signal_returns(trades: DataFrame) -> DataFrame:
         F.count(signalled).alias("n_signals"),
         F.avg(signalled).alias("signal_return"),
     )
+
+
+TRADE_SCHEMA = (
+    "symbol string, entry_time timestamp_ntz, entry_price double, take_profit double, stop_loss double, "
+    "exit_time timestamp_ntz, exit_price double, outcome string, trade_return double"
+)
+
+
+def _one_at_a_time(trades: pd.DataFrame) -> pd.DataFrame:
+    """One symbol's trades in time order, without those that another one was still open for."""
+    trades, kept, free = trades.sort_values("entry_time"), [], None
+    for i, (entry, end) in enumerate(zip(trades["entry_time"], trades["exit_time"])):
+        if free is None or entry >= free:
+            kept.append(i)
+            if pd.isna(end):
+                break
+            free = end
+    return trades.iloc[kept]
+
+
+def simulated_trades(
+    signals: DataFrame, rows: DataFrame, recorded: DataFrame | None = None, layout: SeriesLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """The long trades that ``signals`` (symbol, timestamp) open, one at a time per symbol.
+
+    ``rows`` are the feature rows of each symbol up to now. A trade ends at the
+    first close that reaches a barrier or at its horizon, and stays ``open`` while
+    neither has happened; the row that ends a trade may open the next one.
+    Closed trades in ``recorded`` stay as they are, and an open one goes on.
+    """
+    entries = signals.select("symbol", "timestamp")
+    if recorded is not None:
+        is_open = F.col("outcome") == "open"
+        start = F.coalesce(F.max(F.when(is_open, F.col("entry_time"))), F.max("exit_time")).alias("_start")
+        entries = entries.union(recorded.filter(is_open).select("symbol", "entry_time")).distinct()
+        entries = entries.join(recorded.groupBy("symbol").agg(start), "symbol", "left").filter("_start is null or timestamp >= _start").drop("_start")
+    outcome = (
+        F.when(F.col("exit_time").isNull(), "open").when(F.col("exit_close") >= F.col("take_profit"), "take_profit")
+        .when(F.col("exit_close") <= F.col("stop_loss"), "stop_loss").otherwise("timeout")
+    )
+    entry = F.col("close").cast("double")
+    trades = label_rows(rows, layout).filter("close > 0").join(entries, ["symbol", "timestamp"], "left_semi").select(
+        "symbol", F.col("timestamp").alias("entry_time"), entry.alias("entry_price"), "take_profit", "stop_loss", "exit_time",
+        F.col("exit_close").alias("exit_price"), outcome.alias("outcome"), (F.col("exit_close") / entry - 1).alias("trade_return"),
+    )
+    new = trades.groupBy("symbol").applyInPandas(_one_at_a_time, TRADE_SCHEMA)
+    return new if recorded is None else recorded.filter("outcome != 'open'").unionByName(new)

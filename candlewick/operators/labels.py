@@ -41,7 +41,7 @@ def label_rows(
 ) -> DataFrame:
     """Feature rows with vol_mean, horizon, take_profit, stop_loss, censored,
     touch_offset, target and the close and time at which a long position
-    would exit (null when censored), plus internal ``_pos``/``_n``/``_bucket``."""
+    would exit (null while neither a barrier nor the horizon is reached), plus internal ``_pos``/``_n``/``_bucket``."""
     longest = max(fast, slow)
     rows = number_rows(features, layout, before=volume_window - 1, after=longest)
     w = row_window(layout)
@@ -76,7 +76,7 @@ def label_rows(
         .otherwise(F.lit(-1))
         .cast("long")
     )
-    last = F.when(~F.col("censored"), F.coalesce("touch_offset", "horizon") - 1).cast("int")
+    last = (F.coalesce("_first.k", F.when(~F.col("censored"), F.col("horizon"))) - 1).cast("int")
     rows = rows.withColumn("exit_close", F.get("_future", last)).withColumn("exit_time", F.get("_times", last))
     return rows.withColumn("target", target).drop("_future", "_times", "_first")
 

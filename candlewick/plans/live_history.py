@@ -39,14 +39,20 @@ def score_live_bars(spark: SparkSession, extended: DataFrame, models: str) -> Da
     """Features of every live bar on top of its symbol's history, with the class
     that the last-fold model stored at ``models`` predicts. Symbols without a
     model give no rows.
-
-    Rows are scored by symbol and month, so a long live series fills no single task.
     """
     live = extended.filter(F.col("source") == "live").select("symbol", "timestamp")
-    features = feature_table(extended).join(live, ["symbol", "timestamp"], "left_semi").select(*SCORED_COLUMNS)
+    return score_rows(spark, feature_table(extended).join(live, ["symbol", "timestamp"], "left_semi"), models)
+
+
+def score_rows(spark: SparkSession, features: DataFrame, models: str) -> DataFrame:
+    """Feature rows with the class that their symbol's last-fold model predicts.
+
+    Rows are scored by symbol and month, so a long series fills no single task.
+    """
+    features = features.select(*SCORED_COLUMNS)
     month = F.date_format("timestamp", "yyyy-MM").alias("month")
     last = read_by_symbol(spark, models, MODEL_SCHEMA).filter(F.col("fold") == FOLDS - 1)
-    needed = last.join(live.select("symbol", month).distinct(), "symbol")
+    needed = last.join(features.select("symbol", month).distinct(), "symbol")
 
     def score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or trees.empty:

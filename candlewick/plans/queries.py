@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.operators import coverage, evaluation, markets
 from candlewick.operators import folds as fold_ops
@@ -24,7 +25,7 @@ from candlewick.plans import training as train_plan
 from candlewick.schemas import BAR_SCHEMA, feature_schema
 from candlewick.session import scratch_root
 from candlewick.sources import archives as arc
-from candlewick.sources.storage import read_by_symbol, saved
+from candlewick.sources.storage import BY_SYMBOL, read_by_symbol, saved, write_partitions
 from candlewick.sources.tables import read_table
 from candlewick.streaming import health, live
 
@@ -372,6 +373,24 @@ def live_feature_scoring(spark: SparkSession, folder: str, models: str | None =
     return live_history.score_live_bars(spark, _extended(spark, folder, archived), models)
 
 
+def simulated_trades(spark: SparkSession, folder: str, root: str | None = None, models: str | None = None) -> DataFrame:
+    """The trades that live signals would have made, one at a time per symbol.
+
+    The record is a table under ``root``, the folder of an earlier run if there
+    is one. ``models`` is a folder of stored models; without it they are fitted.
+    """
+    root = root or scratch_root(spark, "live-labels")
+    if models is None:
+        models = _fitted_history(spark, folder, [fold_ops.FOLDS - 1])[1].models
+    rows = saved(update_labels(spark, folder, root), "labelled")
+    scored = live_history.score_rows(spark, rows.filter("source = 'live'"), models)
+    signals = scored.filter(F.col("prediction") == evaluation.LONG_CLASS)
+    schema = T.StructType.fromDDL(evaluation.TRADE_SCHEMA)
+    recorded = saved(read_by_symbol(spark, f"{root}/trades", schema), "recorded-trades")
+    write_partitions(evaluation.simulated_trades(signals, rows, recorded), f"{root}/trades", BY_SYMBOL)
+    return read_by_symbol(spark, f"{root}/trades", schema)
+
+
 def _final_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit every symbol's last fold, save its model, reload it and re-score the
     fold's test rows: one row per symbol with the model folder and how many

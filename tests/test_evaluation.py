@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.operators import evaluation
 from candlewick.operators.series import SeriesLayout
@@ -92,3 +93,36 @@ def test_live_bars_are_scored_with_the_saved_model(spark):
     assert set(got["symbol"]) == {"A"} and len(got) == 80
     model = train_plan.load_final_model(spark, tables, "A")
     assert got["prediction"].tolist() == model.predict(got[MODEL_FEATURES].to_numpy(float)).tolist()
+
+
+def test_trades_go_on_where_the_record_ends(spark):
+    """A made-up series with many signals, simulated at once and in two steps."""
+    rnd = random.Random(8)
+    price, made = 100.0, []
+    for i in range(200):
+        price += rnd.gauss(0, 0.8)
+        made.append((START + dt.timedelta(minutes=5 * i), price, float(rnd.randint(1, 9)), 1.0))
+    rows = spark.createDataFrame(made, "timestamp timestamp_ntz, close double, volume double, atr double").selectExpr("'A' symbol", "*")
+    signals = rows.filter("second(timestamp) = 0 and minute(timestamp) % 15 = 0")
+
+    def until(frame, i):
+        return frame.filter(F.col("timestamp") <= F.lit(made[i][0]))
+
+    whole = evaluation.simulated_trades(signals, rows).orderBy("entry_time").collect()
+    recorded = None
+    for i in (60, 61, 140, 199):
+        recorded = evaluation.simulated_trades(until(signals, i), until(rows, i), recorded).checkpoint()
+    assert recorded.orderBy("entry_time").collect() == whole
+
+    closes, at = [m[1] for m in made], {m[0]: i for i, m in enumerate(made)}
+    free = 0
+    for trade in whole:
+        i = at[trade["entry_time"]]
+        mean = np.mean([m[2] for m in made[i - 19 : i + 1]]) if i >= 19 else None
+        horizon = 8 if mean is not None and made[i][2] > mean else 16
+        hits = [j for j in range(i + 1, min(i + horizon, 199) + 1) if closes[j] >= closes[i] + 2 or closes[j] <= closes[i] - 1]
+        end = hits[0] if hits else i + horizon if i + horizon < 200 else None
+        assert i >= free and trade["exit_time"] == (None if end is None else made[end][0])
+        assert (trade["outcome"] == "open") == (end is None) and (trade["outcome"] == "timeout") == (end is not None and not hits)
+        free = end if end is not None else 200
+    assert len(whole) > 10
