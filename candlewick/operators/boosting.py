@@ -71,27 +71,45 @@ def _limits(column: np.ndarray) -> np.ndarray:
     return (below + after) / 2
 
 
-def fit_forest(x: np.ndarray, y: np.ndarray, rounds: int = ROUNDS) -> Forest:
-    """Fit on rows ``x`` with classes ``y`` (0 to 2).
+def _always(present: np.ndarray) -> Forest:
+    """A forest that predicts the class in ``present``, or class 0 if there is none."""
+    leaf = np.zeros((CLASSES, 2**DEPTH))
+    leaf[present] = 1
+    return Forest(np.zeros((CLASSES, 2**DEPTH - 1), dtype=np.int32), np.full((CLASSES, 2**DEPTH - 1), np.inf), leaf)
 
-    Missing values count as smaller than any other. With one class only, or no
-    row at all, the forest predicts that class, or class 0.
+
+def fit_counts(codes: np.ndarray, cuts: list[np.ndarray], counts: np.ndarray, rounds: int = ROUNDS) -> Forest:
+    """Fit on rows that are already binned and counted.
+
+    ``codes`` holds the bins by feature: how many of the feature's ascending
+    ``cuts`` lie below the value. ``counts`` has one row per combination of bins,
+    with the number of rows of each class.
     """
-    present = np.unique(y)
+    present = np.flatnonzero(counts.sum(axis=0))
     if len(present) < 2:
-        leaf = np.zeros((CLASSES, 2**DEPTH))
-        leaf[present] = 1
-        return Forest(np.zeros((CLASSES, 2**DEPTH - 1), dtype=np.int32), np.full((CLASSES, 2**DEPTH - 1), np.inf), leaf)
-    x = np.where(np.isnan(x), -np.inf, x)
-    cuts = [_limits(column) for column in x.T]
-    codes = np.stack([np.searchsorted(cut, column, side="left") for cut, column in zip(cuts, x.T)])
-    scores, trees = np.zeros((len(x), CLASSES)), []
+        return _always(present)
+    total, scores, trees = counts.sum(axis=1), np.zeros(counts.shape), []
     for _ in range(rounds):
         chance = np.exp(scores - scores.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         for c in range(CLASSES):
             p = chance[:, c]
-            *tree, leaf_of = _tree(codes, cuts, p - (y == c), 2 * p * (1 - p))
+            *tree, leaf_of = _tree(codes, cuts, total * p - counts[:, c], total * 2 * p * (1 - p))
             scores[:, c] += tree[2][leaf_of]
             trees.append(tree)
     return Forest(*(np.stack(part) for part in zip(*trees)))
+
+
+def fit_forest(x: np.ndarray, y: np.ndarray, rounds: int = ROUNDS) -> Forest:
+    """Fit on rows ``x`` with classes ``y`` (0 to 2).
+
+    Missing values count as smaller than any other. With one class only, or no
+    row at all, the forest predicts that class, or class 0.
+    """
+    present = np.unique(y)
+    if len(present) < 2:
+        return _always(present)
+    x = np.where(np.isnan(x), -np.inf, x)
+    cuts = [_limits(column) for column in x.T]
+    codes = np.stack([np.searchsorted(cut, column, side="left") for cut, column in zip(cuts, x.T)])
+    return fit_counts(codes, cuts, np.eye(CLASSES)[y], rounds)

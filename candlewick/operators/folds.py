@@ -5,11 +5,16 @@ rows; the last n mod 8 rows are unused. Fold f (0..3) trains on blocks
 f..f+3 and tests on block f+4, so training length is fixed, folds slide, and
 there is no gap between training and test rows. A symbol with b = 0 has no
 folds.
+
+Models shared by all symbols need folds that end at the same time for every
+symbol: these are cut by calendar month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.series import DEFAULT_LAYOUT, SeriesLayout, number_rows
@@ -19,6 +24,11 @@ BLOCKS = 8
 TRAIN_BLOCKS = 4
 FOLDS = 4
 
+# Monthly folds: twelve months of training, the next three for testing, and the next fold three months later.
+FIRST_MONTH = dt.date(2023, 1, 1)
+TRAIN_MONTHS = 12
+TEST_MONTHS = 3
+
 
 def assign_folds(
     rows: DataFrame,
@@ -32,13 +42,13 @@ def assign_folds(
     """
     b = F.floor(F.col("_n") / blocks)
     block = F.when(b > 0, F.floor(F.col("_pos") / b))
-    candidates = [
-        F.struct(F.lit(f).alias("fold"), F.lit("train").alias("role"), (block >= f) & (block < f + train_blocks))
-        for f in range(folds)
-    ] + [
-        F.struct(F.lit(f).alias("fold"), F.lit("test").alias("role"), block == f + train_blocks)
-        for f in range(folds)
-    ]
+    train = [(f, "train", (block >= f) & (block < f + train_blocks)) for f in range(folds)]
+    return _in_folds(rows, train + [(f, "test", block == f + train_blocks) for f in range(folds)])
+
+
+def _in_folds(rows: DataFrame, parts: list[tuple[int, str, Column]]) -> DataFrame:
+    """Each row once per part (fold, role, condition) whose condition holds."""
+    candidates = [F.struct(F.lit(f).alias("fold"), F.lit(role).alias("role"), held) for f, role, held in parts]
     member = F.filter(F.array(*candidates), lambda s: F.coalesce(s["col3"], F.lit(False)))
     return (
         rows.withColumn("_fold", F.explode(member))
@@ -63,7 +73,25 @@ def walk_forward_folds(labelled: DataFrame, layout: SeriesLayout = DEFAULT_LAYOU
 def training_rows(labelled: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Model-ready rows per fold: the three feature columns in schema order and
     ``label = target + 1`` (classes 0, 1, 2 for -1, 0, +1)."""
-    rows = folded_rows(labelled, layout)
+    return _model_rows(folded_rows(labelled, layout))
+
+
+def month_training_rows(labelled: DataFrame, first_month: dt.date = FIRST_MONTH, folds: int = FOLDS) -> DataFrame:
+    """Like :func:`training_rows`, but every fold covers the same months of all symbols.
+
+    With months counted from 0 at ``first_month``, fold f trains on months 3f to
+    3f + 11 and tests on 3f + 12 to 3f + 14. Other months are unused.
+    """
+    month = (F.year("timestamp") - first_month.year) * 12 + F.month("timestamp") - first_month.month
+    parts = []
+    for f in range(folds):
+        start = f * TEST_MONTHS
+        test = start + TRAIN_MONTHS
+        parts += [(f, "train", month.between(start, test - 1)), (f, "test", month.between(test, test + TEST_MONTHS - 1))]
+    return _model_rows(_in_folds(labelled, parts))
+
+
+def _model_rows(rows: DataFrame) -> DataFrame:
     return rows.select(
         "symbol",
         "timestamp",

@@ -20,7 +20,7 @@ from candlewick.operators import indicators as ind
 from candlewick.operators import ingest as ing
 from candlewick.operators import labels as lab
 from candlewick.operators import reports
-from candlewick.plans import history, live_history, live_labels
+from candlewick.plans import history, live_history, live_labels, pooled
 from candlewick.plans import training as train_plan
 from candlewick.schemas import BAR_SCHEMA, feature_schema
 from candlewick.session import scratch_root
@@ -334,6 +334,12 @@ def predict_class(spark: SparkSession, folder: str) -> DataFrame:
     return train_plan.read_predictions(spark, _walk_forward(spark, folder))
 
 
+def pooled_model_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Accuracy of one model for all symbols, on folds of calendar months. The last model is kept under ``root``."""
+    training = fold_ops.month_training_rows(_label_job(spark, folder))
+    return pooled.run_pooled(spark, training, root or scratch_root(spark, "pooled"))
+
+
 def fold_accuracy_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of each class per fold."""
     return evaluation.accuracy_by_class(predict_class(spark, folder))
