@@ -4,7 +4,9 @@ Vectors are projected to a few dimensions and ordered along a Hilbert curve,
 several times with other projections and shifts. Every ordering is cut into
 ranges of about equal size; a query is compared with the vectors of its own and
 the neighbouring ranges of each ordering, and the results are merged by exact
-distance.
+distance. How many orderings and neighbouring ranges that takes is learned from
+a sample: clustered vectors need few comparisons, those without any structure
+about as many as a full search.
 """
 
 from __future__ import annotations
@@ -19,15 +21,19 @@ from pyspark.sql import functions as F
 from candlewick.llm.frames import hash_unit
 from candlewick.llm.vectors import RESULT, candidates, is_finite, matrix, ranked
 
-CURVES = 8
+# Orderings, at least and at most.
+CURVES = (2, 8)
 PROJECTED = 4
 BITS = 12
 # Ranges of each ordering, at least; more when a range would exceed RANGE_ROWS.
 RANGES = 20
 RANGE_ROWS = 32_768
-# Share of each ordering that a query looks at on either side of its own range. Vectors without any
-# structure need this much for a recall over 0.9; clustered ones do with far less.
-REACH = 0.1
+# A range holds this many times the wanted neighbours or more, so that none comes out short.
+RANGE_SHARE = 4
+# Share of the nearest vectors that the settings find within the sample.
+RECALL = 0.95
+# Vectors of the sample that are searched for to choose the settings.
+TRIED = 400
 # Vectors that scales and range limits are learned from, chosen by hash. All vectors are indexed.
 SAMPLE = 20_000
 QUERIES_AT_ONCE = 64
@@ -65,6 +71,7 @@ class Orderings:
     def __init__(self, sample: np.ndarray, ranges: int, curves: int, seed: int) -> None:
         rng = np.random.default_rng(seed)
         width = min(PROJECTED, sample.shape[1])
+        self.ranges = ranges
         self.planes = [np.linalg.qr(rng.normal(size=(sample.shape[1], width)))[0] for _ in range(curves)]
         self.shifts = rng.random((curves, width))
         flat = [sample @ plane for plane in self.planes]
@@ -77,18 +84,48 @@ class Orderings:
         unit = np.clip((vectors @ self.planes[curve] - self.low[curve]) / self.span[curve], 0, 1)
         return hilbert_keys((unit + self.shifts[curve]) / 2 * (2**BITS - 1))
 
-    def places(self, vectors: np.ndarray) -> np.ndarray:
-        """The range of each vector in each ordering, as (n, curves)."""
-        found = [np.searchsorted(limits, self._keys(vectors, c), side="right") for c, limits in enumerate(self.limits)]
+    def places(self, vectors: np.ndarray, curves: int) -> np.ndarray:
+        """The range of each vector in each of the first ``curves`` orderings, as (n, curves)."""
+        found = [np.searchsorted(self.limits[c], self._keys(vectors, c), side="right") for c in range(curves)]
         return np.stack(found, axis=1)
 
-
-def fit_orderings(rows: DataFrame, n: int, ranges: int, curves: int, seed: int) -> dict[int, Orderings]:
-    """Orderings by vector length, from a sample of about ``SAMPLE`` vectors."""
-    sample = rows.filter(hash_unit(F.lit(seed), F.col("id")) < SAMPLE / max(1, n)).select("id", "v").toArrow()
-    vectors = sorted(zip(sample.column("id").to_pylist(), sample.column("v").to_pylist()), key=lambda row: row[0])
-    lengths = {len(v) for _, v in vectors}
-    return {d: Orderings(np.array([v for _, v in vectors if len(v) == d]), ranges, curves, seed) for d in lengths}
+    def settings(self, sample: np.ndarray, k: int, recall: float, seed: int) -> tuple[int, int]:
+        """How many orderings to use, and ranges to look at on either side, for the
+        fewest comparisons that find ``recall`` of the ``k`` nearest within ``sample``."""
+        kept = min(k, len(sample) - 1)
+        if kept < 1 or self.ranges == 1:
+            return 1, 0
+        places = self.places(sample, len(self.planes))
+        asked = np.random.default_rng(seed).permutation(len(sample))[:TRIED]
+        apart = (sample * sample).sum(axis=1) - 2 * sample[asked] @ sample.T
+        apart[np.arange(len(asked)), asked] = np.inf
+        near = np.argpartition(apart, kept - 1, axis=1)[:, :kept]
+        gaps = np.abs(places[asked][:, None] - places[near])
+        choices = []
+        for curves in range(min(CURVES[0], len(self.planes)), len(self.planes) + 1):
+            gap = gaps[:, :, :curves].min(axis=2)
+            window = int(np.quantile(gap, recall, method="higher"))
+            at = places[asked, :curves]
+            looked_at = np.minimum(at + window, self.ranges - 1) - np.maximum(at - window, 0) + 1
+            choices.append((looked_at.sum(axis=1).mean(), curves, window))
+        return min(choices)[1:]
+
+
+def fit_orderings(
+    rows: DataFrame, n: int, k: int, curves: int, recall: float, seed: int
+) -> tuple[dict[int, Orderings], int, int]:
+    """Orderings by vector length, from a sample of about ``SAMPLE`` vectors, with
+    the number of orderings to use and of ranges to look at on either side."""
+    sample = rows.filter(hash_unit(F.lit(seed), F.col("id")) < SAMPLE / max(1, n)).select("v").toArrow().column("v")
+    lengths = sample.combine_chunks().value_lengths().to_numpy() if len(sample) else np.zeros(0, dtype=int)
+    orderings, settings = {}, [(1, 0)]
+    for d in np.unique(lengths).tolist():
+        # Copies are cut down before the search, so they don't count here either.
+        own = np.unique(matrix(sample.take(pa.array(np.flatnonzero(lengths == d))), np.float64), axis=0)
+        ranges = max(1, min(RANGES, len(own) // (RANGE_SHARE * k)), math.ceil(n / RANGE_ROWS))
+        orderings[d] = Orderings(own, ranges, curves, seed)
+        settings.append(orderings[d].settings(own, k, recall, seed))
+    return orderings, max(c for c, _ in settings), max(w for _, w in settings)
 
 
 def _places(orderings: dict[int, Orderings], curves: int) -> Column:
@@ -99,7 +136,7 @@ def _places(orderings: dict[int, Orderings], curves: int) -> Column:
         for d in np.unique(lengths).tolist():
             if d in orderings:
                 rows = np.flatnonzero(lengths == d)
-                out[rows] = orderings[d].places(matrix(vectors.take(pa.array(rows)), np.float64))
+                out[rows] = orderings[d].places(matrix(vectors.take(pa.array(rows)), np.float64), curves)
         ends = pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * curves)
         return pa.ListArray.from_arrays(ends, pa.array(out.ravel()))
 
@@ -137,8 +174,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    reach: float = REACH,
-    curves: int = CURVES,
+    recall: float = RECALL,
+    curves: int = CURVES[1],
     seed: int = 17,
     vec_id: str = "vec_id",
     vector: str = "embedding",
@@ -147,8 +184,8 @@ def nearest_neighbours(
 
     Both tables hold an id and a vector; a row is never its own neighbour.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact
-    distance; ties go to the smaller id. ``reach`` trades time for recall: it is
-    the share of each ordering looked at on either side.
+    distance; ties go to the smaller id. ``recall`` is the share of the nearest rows
+    that the search should find, and ``curves`` the most orderings it may use for that.
 
     Rows whose id or vector is null, and vectors that are zero or hold null or
     non-finite numbers, take no part. Vectors are compared only with those of
@@ -161,14 +198,13 @@ def nearest_neighbours(
     data, asked = _usable(vectors, vec_id, vector), _usable(queries, vec_id, vector)
     n = data.count()
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-    ranges = max(RANGES, math.ceil(n / RANGE_ROWS))
-    orderings = fit_orderings(data, n, ranges, curves, seed)
-    window = math.ceil(reach * ranges)
+    orderings, curves, window = fit_orderings(data, n, k, curves, recall, seed)
+    last = max((o.ranges for o in orderings.values()), default=1) - 1
 
     at = F.posexplode("places").alias("curve", "range")
     placed = candidates(data, k).withColumn("places", _places(orderings, curves)).select("id", "v", at)
     placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    around = F.sequence(F.greatest(F.col("range") - window, F.lit(0)), F.least(F.col("range") + window, F.lit(ranges - 1)))
+    around = F.sequence(F.greatest(F.col("range") - window, F.lit(0)), F.least(F.col("range") + window, F.lit(last)))
     spread = asked.withColumn("places", _places(orderings, curves)).select("id", "v", at)
     block = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)).cast("int")
     spread = spread.select("id", "v", "curve", F.explode(around).alias("range"), block.alias("block"))

@@ -4,6 +4,9 @@ A vector's dimensions are the query's terms. A term's bound is the most it can
 add to any row of a shard. Terms whose bounds together can't lift a row into
 the top k are non-essential: a row is a candidate only if an essential term adds
 to its score, and the other terms are read only while it can still compete.
+
+Rows are read in blocks, the longest vectors first. Each block raises the score
+to beat, and the next one has bounds of its own, so its terms are split anew.
 """
 
 from __future__ import annotations
@@ -17,53 +20,68 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.vectors import RESULT, candidates, matrix, ranked
 
+# Up to so many shards for parallel work, unless that leaves a shard too few rows to skip any.
 SHARDS = 16
+LEAST_ROWS = 2048
 SHARD_ROWS = 32_768
 QUERY_BLOCK = 8192
-# Rows of a shard that set the first threshold.
+# Rows of a shard's first block, which sets the first threshold; each further block is twice as long.
 FIRST_ROWS = 256
 # Non-essential terms read between two cuts of the candidates.
 PROBED_AT_ONCE = 8
 
 
-class Shard:
-    """Rows by term, with each term's largest and smallest value."""
+class Block:
+    """Some rows by term, with each term's largest and smallest value."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.terms = ids[order], np.ascontiguousarray(rows[order].T)
+        self.ids, self.terms = ids, np.ascontiguousarray(rows.T)
         self.high, self.low = self.terms.max(axis=1, initial=0), self.terms.min(axis=1, initial=0)
 
-    def top(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, id) for a query, ties to smaller ids, ``own`` left out."""
+    def competitive(self, query: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the rows that reach ``threshold``, and of some that don't."""
         bounds = np.maximum(query * self.high, query * self.low)
         order = np.argsort(-bounds, kind="stable")
         rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)  # what the terms from each place on can add
-
-        at = np.arange(min(FIRST_ROWS, len(self.ids)))
-        scores = query @ self.terms[:, at]
-        keep = self.ids[at] != own
-        at, scores = at[keep], scores[keep]
-        threshold = np.sort(scores)[-k] if len(scores) >= k else -math.inf
-
         essential = int(np.argmax(rest < threshold)) if (rest < threshold).any() else len(order)
         first, others = order[:essential], order[essential:]
-        later = np.arange(FIRST_ROWS, len(self.ids))
-        lists = self.terms[first, FIRST_ROWS:]
+        at, lists = np.arange(len(self.ids)), self.terms[first]
         if len(others):
             # Rows that no essential term adds to stay under the threshold.
-            touched = (lists * np.sign(query[first])[:, None] > 0).any(axis=0)
-            later, lists = later[touched], lists[:, touched]
+            at = np.flatnonzero((lists * np.sign(query[first])[:, None] > 0).any(axis=0))
+            lists = lists[:, at]
         partial = query[first] @ lists
         for i in range(0, len(others), PROBED_AT_ONCE):
             alive = partial + rest[essential + i] >= threshold
-            later, partial = later[alive], partial[alive]
+            at, partial = at[alive], partial[alive]
             probed = others[i : i + PROBED_AT_ONCE]
-            partial = partial + query[probed] @ self.terms[np.ix_(probed, later)]
-        keep = self.ids[later] != own
-        at, scores = np.concatenate([at, later[keep]]), np.concatenate([scores, partial[keep]])
-        best = np.lexsort((self.ids[at], -scores))[:k]
-        return [(int(scores[i]), int(self.ids[at[i]])) for i in best]
+            partial = partial + query[probed] @ self.terms[np.ix_(probed, at)]
+        return self.ids[at], partial
+
+
+class Shard:
+    """Rows in blocks, the longest vectors first."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        order = np.lexsort((ids, -(rows.astype(float) ** 2).sum(axis=1)))
+        self.blocks, start, size = [], 0, FIRST_ROWS
+        while start < len(order):
+            # A last block that would be short joins the one before it.
+            end = start + size if start + 2 * size < len(order) else len(order)
+            self.blocks.append(Block(ids[order[start:end]], rows[order[start:end]]))
+            start, size = end, 2 * size
+
+    def top(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
+        """The ``k`` best (score, id) for a query, ties to smaller ids, ``own`` left out."""
+        ids, scores, threshold = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=query.dtype), -math.inf
+        for block in self.blocks:
+            found, reached = block.competitive(query, threshold)
+            others = found != own
+            ids, scores = np.concatenate([ids, found[others]]), np.concatenate([scores, reached[others]])
+            best = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[best], scores[best]
+            threshold = scores[-1] if len(scores) == k else -math.inf
+        return [(int(score), int(vec_id)) for score, vec_id in zip(scores, ids)]
 
 
 def _search(k: int):
@@ -96,7 +114,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: st
     every shard; each pair sends back ``k`` rows per query.
     """
     data, asked = _usable(vectors, vec_id, vector), _usable(queries, vec_id, vector)
-    shards = max(SHARDS, math.ceil(data.count() / SHARD_ROWS))
+    n = data.count()
+    shards = max(1, min(SHARDS, n // LEAST_ROWS), math.ceil(n / SHARD_ROWS))
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
 
     dealt = F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(shards)).cast("int")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick.llm import components, mixing, neighbours, sharding, topk
@@ -151,3 +152,46 @@ def test_top_products_equal_all_products(spark):
         got = sorted((r["rank"], r["vec_id"], r["score"]) for r in rows if r["query_id"] == query)
         assert got == [(n + 1, ids[others][i], scores[others][i]) for n, i in enumerate(best)]
     assert topk.top_products(whole.limit(0), whole.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("dense", [True, False])
+def test_shards_of_several_blocks_find_the_top_products(dense):
+    rng = np.random.default_rng(8)
+    rows = rng.integers(-40, 60, size=(5000, 48))
+    if not dense:
+        rows *= rng.random(rows.shape) < 0.1
+        rows = (rows * rng.pareto(2, (len(rows), 1))).astype(int)
+    rows[100:140] = rows[3000]  # ties
+    ids = rng.permutation(len(rows))
+    shard = topk.Shard(ids, rows)
+    assert len(shard.blocks) > 3
+    for at in range(0, len(rows), 250):
+        scores, others = rows @ rows[at], ids != ids[at]
+        best = np.lexsort((ids[others], -scores[others]))[:10]
+        wanted = list(zip(scores[others][best].tolist(), ids[others][best].tolist()))
+        assert shard.top(rows[at], ids[at], 10) == wanted
+        if not dense and wanted[-1][0] > 0:
+            # Sparse rows without an essential term are never scored.
+            assert len(shard.blocks[-1].competitive(rows[at], wanted[-1][0])[0]) < len(shard.blocks[-1].ids) / 2
+
+
+def test_clustered_vectors_need_few_comparisons():
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(100, 32))
+    clustered = centres[rng.integers(0, 100, 8000)] + 0.05 * rng.normal(size=(8000, 32))
+    for rows, most in [(clustered, 0.3), (rng.normal(size=(8000, 32)), 1.6)]:
+        orderings = neighbours.Orderings(rows, neighbours.RANGES, 8, seed=1)
+        curves, window = orderings.settings(rows, 10, 0.95, seed=1)
+        assert curves >= 2
+        at = orderings.places(rows, curves)
+        met = np.abs(at[:50, None] - at[None]) <= window
+        assert met.sum(axis=2).mean() < most
+        apart = ((rows[:50, None] - rows[None]) ** 2).sum(axis=2)
+        near = np.argsort(apart, axis=1)[:, 1:11]
+        assert np.take_along_axis(met.any(axis=2), near, axis=1).mean() > 0.9
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0, float(i * i % 7)]) for i in range(8)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, rows).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, found)) == [(i, 7) for i in range(8)]
