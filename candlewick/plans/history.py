@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlewick.operators.indicators import feature_table
 from candlewick.operators.ingest import STATUS_LOADED, archive_status, bar_counts, dedupe_bars, union_months
@@ -69,6 +70,25 @@ def _loaded_symbols(spark: SparkSession, tables: HistoryTables) -> DataFrame:
     return read_status(spark, tables).filter(F.col("status") == STATUS_LOADED).select("symbol").distinct()
 
 
+def _read_loaded(spark: SparkSession, tables: HistoryTables, path: str, schema: T.StructType) -> DataFrame:
+    return read_by_symbol(spark, path, schema).join(_loaded_symbols(spark, tables), "symbol", "left_semi")
+
+
+def read_bars(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """The bars of every symbol with a usable month, as the last run wrote them."""
+    return _read_loaded(spark, tables, tables.bars, BAR_SCHEMA)
+
+
+def read_features(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """The feature rows of every symbol with a usable month, as the last run wrote them."""
+    return _read_loaded(spark, tables, tables.features, feature_schema())
+
+
+def read_labels(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """The labelled rows of every symbol with a usable month, as the last run wrote them."""
+    return _read_loaded(spark, tables, tables.labels, labelled_schema())
+
+
 def changed_symbols(manifest: DataFrame, archives: DataFrame, status: DataFrame) -> DataFrame:
     """Symbols with an archive that came, went or was written again since ``status`` was taken."""
     now = archives.select("path", F.col("modification_time").alias("_time"), F.col("length").alias("_length"))
@@ -137,25 +157,17 @@ def refresh_history(
 
 def build_features(spark: SparkSession, tables: HistoryTables) -> DataFrame:
     """Compute the feature table from the bar table of this run's symbols and write it."""
-    bars = read_by_symbol(spark, tables.bars, BAR_SCHEMA).join(
-        _loaded_symbols(spark, tables), "symbol", "left_semi"
-    )
-    write_by_symbol(feature_table(bars), tables.features, FEATURE_COLUMNS, input_path=tables.bars)
-    return read_by_symbol(spark, tables.features, feature_schema()).join(
-        _loaded_symbols(spark, tables), "symbol", "left_semi"
-    )
+    features = feature_table(read_bars(spark, tables))
+    write_by_symbol(features, tables.features, FEATURE_COLUMNS, input_path=tables.bars)
+    return read_features(spark, tables)
 
 
 def build_labels(spark: SparkSession, tables: HistoryTables, labels_path: str | None = None) -> DataFrame:
     """Label the feature table of this run's symbols into a separate folder."""
     out = labels_path or tables.labels
-    features = read_by_symbol(spark, tables.features, feature_schema()).join(
-        _loaded_symbols(spark, tables), "symbol", "left_semi"
-    )
-    write_by_symbol(triple_barrier_labels(features), out, LABELLED_COLUMNS, input_path=tables.features)
-    return read_by_symbol(spark, out, labelled_schema()).join(
-        _loaded_symbols(spark, tables), "symbol", "left_semi"
-    )
+    labels = triple_barrier_labels(read_features(spark, tables))
+    write_by_symbol(labels, out, LABELLED_COLUMNS, input_path=tables.features)
+    return _read_loaded(spark, tables, out, labelled_schema())
 
 
 def history_to_labels(

@@ -4,6 +4,10 @@ Each function takes a session and the folder holding ``history_symbols``,
 ``kline_archives``, ``archive_landings``, ``kline_messages`` and ``watchlist`` as Parquet, and
 returns a DataFrame. Jobs that write tables write them under a fresh folder
 inside the session's shared checkpoint folder.
+
+Reports on bars, features and labels also take ``written``, the folder that an
+earlier :func:`history_to_labels` filled, and then read its tables instead of
+ingesting the archives again.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from candlewick.plans import training as train_plan
 from candlewick.schemas import BAR_SCHEMA, feature_schema
 from candlewick.session import scratch_root
 from candlewick.sources import archives as arc
-from candlewick.sources.storage import BY_SYMBOL, read_by_symbol, saved, write_partitions
+from candlewick.sources.storage import BY_SYMBOL, current_version, read_by_symbol, saved, write_partitions
 from candlewick.sources.tables import read_table
 from candlewick.streaming import health, live
 
@@ -75,9 +79,17 @@ def _months(spark: SparkSession, folder: str) -> DataFrame:
     return ing.union_months(status, scan)
 
 
-def _bars(spark: SparkSession, folder: str) -> DataFrame:
+def _written(spark: SparkSession, root: str) -> history.HistoryTables:
+    """The tables of an earlier run, which must have labelled something."""
+    tables = history.HistoryTables(root)
+    if not current_version(spark, tables.labels)[0]:
+        raise ValueError(f"no labels were ever written under {root}; run history_to_labels there first")
+    return tables
+
+
+def _bars(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
     """Bars read back from a written table, so that later steps unzip nothing again."""
-    return ingest_history(spark, folder)
+    return history.read_bars(spark, _written(spark, written)) if written else ingest_history(spark, folder)
 
 
 def archive_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +116,8 @@ def duplicate_bars(spark: SparkSession, folder: str) -> DataFrame:
     return ing.duplicate_bars(_months(spark, folder))
 
 
-def bar_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.bar_counts(_requests(spark, folder), _bars(spark, folder))
+def bar_counts(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return ing.bar_counts(_requests(spark, folder), _bars(spark, folder, written))
 
 
 # --- ingest as a job that writes the bar table -------------------------------
@@ -135,14 +147,14 @@ def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.bar_gaps(bars, history.read_status(spark, history.HistoryTables(root)))
 
 
-def coarser_bars(spark: SparkSession, folder: str) -> DataFrame:
+def coarser_bars(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
     """Quarter-hourly, hourly, four-hour and daily bars."""
-    return markets.coarser_bars(_bars(spark, folder))
+    return markets.coarser_bars(_bars(spark, folder, written))
 
 
-def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def return_correlations(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
     """How alike the returns of every pair of symbols are."""
-    return markets.return_correlations(_bars(spark, folder))
+    return markets.return_correlations(_bars(spark, folder, written))
 
 
 def _extended(spark: SparkSession, folder: str, archived: DataFrame) -> DataFrame:
@@ -165,37 +177,44 @@ def update_labels(spark: SparkSession, folder: str, root: str | None = None) ->
 # --- indicators on every bar ----------------------------------------------------
 
 
-def cumulative_volume_delta(spark: SparkSession, folder: str) -> DataFrame:
-    return ind.cumulative_volume_delta(_bars(spark, folder))
+def cumulative_volume_delta(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return ind.cumulative_volume_delta(_bars(spark, folder, written))
 
 
-def ema(spark: SparkSession, folder: str) -> DataFrame:
-    return ind.ema(_bars(spark, folder))
+def ema(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return ind.ema(_bars(spark, folder, written))
 
 
-def ema_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return ind.ema_distance_table(_bars(spark, folder))
+def ema_distance(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return ind.ema_distance_table(_bars(spark, folder, written))
 
 
-def rsi(spark: SparkSession, folder: str) -> DataFrame:
-    return ind.rsi_table(_bars(spark, folder))
+def rsi(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return ind.rsi_table(_bars(spark, folder, written))
 
 
-def atr(spark: SparkSession, folder: str) -> DataFrame:
-    return ind.atr_table(_bars(spark, folder))
+def atr(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return ind.atr_table(_bars(spark, folder, written))
 
 
 # --- feature and labelled tables, written stage by stage ------------------------
 
 
-def _feature_job(spark: SparkSession, folder: str) -> DataFrame:
+def _feature_job(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    if written:
+        return history.read_features(spark, _written(spark, written))
     root = scratch_root(spark, "history")
     history.ingest_history(spark, _requests(spark, folder), _archives(spark, folder), root)
     return history.build_features(spark, history.HistoryTables(root))
 
 
-def _label_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_root(spark, "history")
+def _label_job(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return history.read_labels(spark, _written(spark, written)) if written else history_to_labels(spark, folder)
+
+
+def history_to_labels(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the bar, feature and labelled tables under ``root``, by default a new folder."""
+    root = root or scratch_root(spark, "history")
     return history.history_to_labels(spark, _requests(spark, folder), _archives(spark, folder), root)
 
 
@@ -207,60 +226,56 @@ def triple_barrier_labels(spark: SparkSession, folder: str) -> DataFrame:
     return _label_job(spark, folder)
 
 
-def history_to_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return _label_job(spark, folder)
-
-
-def latest_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.latest_indicators(_feature_job(spark, folder))
+def latest_indicators(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return reports.latest_indicators(_feature_job(spark, folder, written))
 
 
-def dynamic_horizon(spark: SparkSession, folder: str) -> DataFrame:
-    return lab.dynamic_horizon_table(_feature_job(spark, folder))
+def dynamic_horizon(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return lab.dynamic_horizon_table(_feature_job(spark, folder, written))
 
 
-def barrier_levels(spark: SparkSession, folder: str) -> DataFrame:
-    return lab.barrier_levels_table(_feature_job(spark, folder))
+def barrier_levels(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return lab.barrier_levels_table(_feature_job(spark, folder, written))
 
 
-def barrier_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return lab.barrier_outcomes(_feature_job(spark, folder))
+def barrier_outcomes(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return lab.barrier_outcomes(_feature_job(spark, folder, written))
 
 
-def label_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+def label_uniqueness(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
     """Training weights: how little each label overlaps its neighbours."""
-    return lab.label_uniqueness(lab.barrier_outcomes(_feature_job(spark, folder)))
+    return lab.label_uniqueness(lab.barrier_outcomes(_feature_job(spark, folder, written)))
 
 
-def horizon_label_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.horizon_label_counts(lab.barrier_outcomes(_feature_job(spark, folder)))
+def horizon_label_counts(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return reports.horizon_label_counts(lab.barrier_outcomes(_feature_job(spark, folder, written)))
 
 
-def label_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.label_counts(_label_job(spark, folder))
+def label_counts(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return reports.label_counts(_label_job(spark, folder, written))
 
 
-def label_tail(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.label_tail(_label_job(spark, folder))
+def label_tail(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return reports.label_tail(_label_job(spark, folder, written))
 
 
-def labels_in_range(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.labels_in_range(_label_job(spark, folder), RANGE_START, RANGE_END)
+def labels_in_range(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return reports.labels_in_range(_label_job(spark, folder, written), RANGE_START, RANGE_END)
 
 
 # --- walk-forward folds ---------------------------------------------------------------
 
 
-def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
-    return fold_ops.walk_forward_folds(_label_job(spark, folder))
+def walk_forward_folds(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return fold_ops.walk_forward_folds(_label_job(spark, folder, written))
 
 
-def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return fold_ops.training_rows(_label_job(spark, folder))
+def training_rows(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return fold_ops.training_rows(_label_job(spark, folder, written))
 
 
-def fold_class_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return fold_ops.fold_class_balance(fold_ops.training_rows(_label_job(spark, folder)))
+def fold_class_balance(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    return fold_ops.fold_class_balance(fold_ops.training_rows(_label_job(spark, folder, written)))
 
 
 # --- live feed ---------------------------------------------------------------------------
@@ -316,16 +331,20 @@ def live_candle_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # --- classifiers ---------------------------------------------------------------------
 
 
-def _walk_forward(spark: SparkSession, folder: str, models: str | None = None, folds: list[int] | None = None):
-    training = fold_ops.training_rows(_label_job(spark, folder))
+def _walk_forward(
+    spark: SparkSession, folder: str, models: str | None = None, folds: list[int] | None = None, written: str | None = None
+):
+    training = training_rows(spark, folder, written)
     if folds is not None:
         training = training.filter(F.col("fold").isin(folds))
     return train_plan.run_walk_forward(spark, training, scratch_root(spark, "training"), models)
 
 
-def walk_forward_validation(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+def walk_forward_validation(
+    spark: SparkSession, folder: str, models: str | None = None, written: str | None = None
+) -> DataFrame:
     """Accuracy of every fold. ``models`` is a folder of stored models to use and add to."""
-    tables = _walk_forward(spark, folder, models)
+    tables = _walk_forward(spark, folder, models, written=written)
     training = spark.read.schema(train_plan.TRAINING_SCHEMA).parquet(tables.rows)
     return train_plan.fold_accuracy(train_plan.read_predictions(spark, tables), training)
 
@@ -334,9 +353,11 @@ def predict_class(spark: SparkSession, folder: str) -> DataFrame:
     return train_plan.read_predictions(spark, _walk_forward(spark, folder))
 
 
-def pooled_model_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def pooled_model_validation(
+    spark: SparkSession, folder: str, root: str | None = None, written: str | None = None
+) -> DataFrame:
     """Accuracy of one model for all symbols, on folds of calendar months. The last model is kept under ``root``."""
-    training = fold_ops.month_training_rows(_label_job(spark, folder))
+    training = fold_ops.month_training_rows(_label_job(spark, folder, written))
     return pooled.run_pooled(spark, training, root or scratch_root(spark, "pooled"))
 
 
@@ -345,9 +366,9 @@ def fold_accuracy_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.accuracy_by_class(predict_class(spark, folder))
 
 
-def fold_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+def fold_feature_drift(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
     """How far each model feature moves between a fold's training and test rows."""
-    return evaluation.feature_drift(training_rows(spark, folder))
+    return evaluation.feature_drift(training_rows(spark, folder, written))
 
 
 def _fitted_history(spark: SparkSession, folder: str, folds: list[int]):
