@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from candlewick.operators.joins import join_small
 from candlewick.sources.archives import MAX_EPOCH_MS
 from candlewick.sources.storage import read_by_symbol, write_partitions
-from candlewick.streaming.live import candle_frames, watched_symbols
+from candlewick.streaming.live import candle_frames, start_stateful, watched_symbols
 
 INTERVAL = "5m"
 INTERVAL_MS = 300_000
@@ -36,10 +36,11 @@ def start_feed_watch(messages: DataFrame, watchlist: DataFrame, sink_path: str,
     """Start the job that records received candles under ``sink_path``. It may be stopped and started again."""
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn("batch", F.lit(batch_id)).coalesce(1), sink_path, ["batch"], whole_symbols=False)
+        write_partitions(batch.withColumn("batch", F.lit(batch_id)), sink_path, ["batch"], whole_symbols=False)
 
     writer = received_candles(messages, watchlist).writeStream.outputMode("update").foreachBatch(record)
-    return writer.option("checkpointLocation", checkpoint_path).trigger(**(trigger or {"availableNow": True})).start()
+    writer = writer.option("checkpointLocation", checkpoint_path).trigger(**(trigger or {"availableNow": True}))
+    return start_stateful(messages.sparkSession, writer)
 
 
 def feed_health(candles: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -193,3 +193,24 @@ def test_feed_health_across_a_restart(spark, table_dir):
     stream = live.message_stream(spark, f"{root}/landed", messages.schema, 1)
     health.start_feed_watch(stream, watchlist, f"{root}/candles", f"{root}/checkpoint").awaitTermination()
     assert_same(health.read_feed_health(spark, f"{root}/candles", watchlist).toPandas(), want, ["symbol", "hour"])
+
+
+def test_a_replay_has_one_batch_per_range_however_the_table_is_stored(spark, small_dir):
+    """Many files in no order, and many shuffle partitions, add neither micro-batches nor state stores."""
+    folder, root = scratch_root(spark, "scattered"), scratch_root(spark, "scattered-feed")
+    read_table(spark, small_dir, "kline_messages").repartition(24).write.parquet(f"{folder}/kline_messages.parquet")
+    watchlist = read_table(spark, small_dir, "watchlist")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stream = q._replayed(read_table(spark, folder, "kline_messages"), root)
+        query = health.start_feed_watch(stream, watchlist, f"{root}/candles", f"{root}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    batches = [progress for progress in query.recentProgress if progress["numInputRows"]]
+    assert len(batches) == q.REPLAY_RANGES
+    assert batches[-1]["stateOperators"][0]["numShufflePartitions"] <= spark.sparkContext.defaultParallelism
+    got = health.read_feed_health(spark, f"{root}/candles", watchlist).toPandas()
+    assert_same(got, q.live_feed_health(spark, small_dir).toPandas(), ["symbol", "hour"], rtol=0)
