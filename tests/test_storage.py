@@ -89,6 +89,15 @@ def test_damaged_archives_are_unreadable_and_stop_nothing(spark):
     assert sum(first == 0 for first, _ in found.values()) > 2000
 
 
+def test_archives_of_one_file_are_unzipped_by_many_tasks(spark):
+    """No task, and so no Python worker, gets a whole table of archives. The archives are made up."""
+    content = bytearray(zipped(b"1,2,3\n" * 10))
+    rows = spark.createDataFrame([(f"{i}.zip", content) for i in range(800)], "path string, content binary").coalesce(1)
+    lines = archives.scan_zipped_klines(rows).withColumn("task", F.spark_partition_id())
+    found = lines.groupBy("task").agg(F.count_distinct("path").alias("n")).toPandas()["n"]
+    assert found.sum() == 800 and found.max() <= 4 * archives.ARCHIVES_PER_TASK
+
+
 def test_lines_are_taken_piece_by_piece():
     big = zipped(b"".join(b"%d,\xff\r\n" % i for i in range(200_000)) + b"last\rone")
     lines = archives._first_member_lines(big)
