@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators.boosting import fit_forest
+from candlewick.operators.boosting import BLOCK_ROWS, CLASSES, DEPTH, fit_forest
 from candlewick.plans import training as train_plan
 from candlewick.schemas import MODEL_FEATURES
 from candlewick.session import scratch_root
@@ -77,3 +77,24 @@ def test_only_models_of_changed_rows_are_fitted(spark, rows):
 def test_one_class_is_always_predicted():
     x = np.array([[1.0, 2.0, np.nan], [3.0, 4.0, 5.0]])
     assert fit_forest(x, np.array([2, 2])).predict(x).tolist() == [2, 2]
+
+
+def test_scores_equal_a_walk_through_the_trees():
+    """Made-up rows, some missing, infinite or exactly on a limit, and more than are scored at once."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(BLOCK_ROWS + 50, 3))
+    y = np.where(x[:, 0] > 0.5, 2, (x[:, 1] > 0).astype(int))
+    model = fit_forest(x[:2000], y[:2000], rounds=8)
+    x[:40, 1], x[40:60, 0], x[60:80, 2] = np.nan, np.inf, -np.inf
+    x[80:90, 0] = model.limit[(model.feature == 0) & np.isfinite(model.limit)][:10]
+    rows = np.r_[:200, len(x) - 100 : len(x)]
+    walked = []
+    for row in np.where(np.isnan(x[rows]), -np.inf, x[rows]):
+        scores = [0.0] * CLASSES
+        for i, (feature, limit, leaf) in enumerate(zip(model.feature, model.limit, model.leaf)):
+            at = 0
+            for _ in range(DEPTH):
+                at = 2 * at + 1 + int(row[feature[at]] > limit[at])
+            scores[i % CLASSES] += leaf[at - len(feature)]
+        walked.append(int(np.argmax(scores)))
+    assert model.predict(x)[rows].tolist() == walked
