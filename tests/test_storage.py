@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.operators import ingest
 from candlewick.session import scratch_root
 from candlewick.sources import archives, storage
 from candlewick.sources.storage import read_by_symbol, write_by_symbol
@@ -114,3 +115,17 @@ def test_lack_of_memory_is_not_a_bad_archive(monkeypatch):
     monkeypatch.setattr(zipfile, "ZipFile", no_memory)
     with pytest.raises(MemoryError):
         archives._is_readable(b"any")
+
+
+def test_lines_parsed_beforehand_give_the_same_status(spark):
+    """Made-up lines: a usable archive, one with a damaged line, and one that is no ZIP file."""
+    good = "1704067200000,1.5,2,1,1.75,10,1704067499999,15,7,4,6,0"
+    lines = [("a", 1, good), ("a", 2, good), ("b", 1, good), ("b", 2, "x,1"), ("c", 0, None)]
+    scan = spark.createDataFrame(lines, "path string, line_no bigint, line string")
+    parsed = ingest.parsed_scan(scan)
+    assert "line" not in parsed.columns and ingest.parsed_scan(parsed) is parsed
+    for lines in (scan, parsed):
+        found = ingest.line_summary(lines).orderBy("path").collect()
+        assert [(r.path, r.unreadable, r.n_lines, r.any_bad) for r in found] == [
+            ("a", False, 2, False), ("b", False, 2, True), ("c", True, 0, False)
+        ]
