@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import evaluation
 from candlewick.operators.series import SeriesLayout
-from candlewick.plans import live_history
+from candlewick.plans import history, live_history
+from candlewick.plans import queries as q
 from candlewick.plans import training as train_plan
 from candlewick.schemas import MODEL_FEATURES
 from candlewick.session import scratch_root
@@ -126,3 +127,10 @@ def test_trades_go_on_where_the_record_ends(spark):
         assert (trade["outcome"] == "open") == (end is None) and (trade["outcome"] == "timeout") == (end is not None and not hits)
         free = end if end is not None else 200
     assert len(whole) > 10
+
+
+def test_trades_unzip_the_archives_once(spark, small_dir, monkeypatch):
+    unzipped, scan = [], history.scan_zipped_klines
+    monkeypatch.setattr(history, "scan_zipped_klines", lambda archives: unzipped.append(1) or scan(archives))
+    trades = q.simulated_trades(spark, small_dir)
+    assert trades.columns[:2] == ["symbol", "entry_time"] and len(unzipped) == 1
