@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import folds as fold_ops
 from candlewick.operators import indicators as ind
 from candlewick.operators import labels as lab
-from candlewick.operators.series import DAY_MS, SeriesLayout, number_rows
+from candlewick.operators.series import DAY_MS, SeriesLayout, drop_halo, materialize, number_rows, row_window
 from candlewick.schemas import BAR_SCHEMA
 from tests import brute
 from tests.compare import assert_same
@@ -148,3 +148,13 @@ def test_symbols_do_not_affect_each_other(bars):
 def test_rsi_stays_between_zero_and_hundred(bars):
     rsi = ind.rsi_table(bars, layout=HOURLY).toPandas()["feature_rsi"].dropna()
     assert rsi.between(0, 100).all()
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString() + df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_saved_rows_are_not_shuffled_or_sorted_again(bars):
+    rows = materialize(drop_halo(number_rows(bars, HOURLY, before=2)), keep_order=True)
+    plan = _plan(rows.withColumn("total", F.sum("volume").over(row_window(HOURLY))))
+    assert "Window" in plan and "Exchange" not in plan and "Sort" not in plan
