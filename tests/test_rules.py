@@ -158,3 +158,7 @@ def test_saved_rows_are_not_shuffled_or_sorted_again(bars):
     rows = materialize(drop_halo(number_rows(bars, HOURLY, before=2)), keep_order=True)
     plan = _plan(rows.withColumn("total", F.sum("volume").over(row_window(HOURLY))))
     assert "Window" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
+def test_touches_are_found_by_compiled_expressions(bars):
+    assert "lambda" not in _plan(lab.label_rows(bars.withColumn("atr", F.lit(1.0)), HOURLY))
