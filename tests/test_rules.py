@@ -162,3 +162,7 @@ def test_saved_rows_are_not_shuffled_or_sorted_again(bars):
 
 def test_touches_are_found_by_compiled_expressions(bars):
     assert "lambda" not in _plan(lab.label_rows(bars.withColumn("atr", F.lit(1.0)), HOURLY))
+
+
+def test_folds_are_looked_up_by_compiled_expressions(bars):
+    assert "lambda" not in _plan(fold_ops.assign_folds(bars.withColumns({"_pos": F.lit(3), "_n": F.lit(20)})))
