@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
@@ -55,6 +56,16 @@ def test_walk_forward_learns_and_reloads(spark, rows):
     assert report[["n_test", "n_same", "n_train"]].values.tolist() == [[60, 60, 180]] * 2
 
 
+def test_models_are_fitted_in_tasks_of_their_own(spark, rows):
+    names = [f"S{i}USDT" for i in range(8)]
+    train = rows.filter("fold = 0 and role = 'train'").drop("symbol").crossJoin(spark.createDataFrame([(n,) for n in names], "symbol string"))
+    path = scratch_root(spark, "spread-models")
+    trees = train_plan.fit_models(train, path, rounds=2)
+    assert {row["symbol"] for row in trees.select("symbol").distinct().collect()} == set(names)
+    tasks = {re.search(r"part-(\d+)", name)[1] for name in trees.inputFiles()}
+    assert len(tasks) >= len(names) // 2
+
+
 def test_only_models_of_changed_rows_are_fitted(spark, rows):
     root, models = scratch_root(spark, "models-test"), scratch_root(spark, "models")
 
