@@ -154,6 +154,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().sparkPlan().toString() + df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_are_read_once_before_they_are_numbered(spark, bars):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        reads.add(1)
+        return row
+
+    numbered = drop_halo(number_rows(spark.createDataFrame(bars.rdd.map(seen), bars.schema), before=2))
+    assert reads.value == bars.count()
+    by_hand = bars.toPandas().sort_values(KEY)
+    by_hand["_pos"] = by_hand.groupby("symbol").cumcount()
+    assert_same(numbered.select(*KEY, "_pos").toPandas(), by_hand[[*KEY, "_pos"]], KEY)
+
+
 def test_saved_rows_are_not_shuffled_or_sorted_again(bars):
     rows = materialize(drop_halo(number_rows(bars, HOURLY, before=2)), keep_order=True)
     plan = _plan(rows.withColumn("total", F.sum("volume").over(row_window(HOURLY))))
